@@ -67,4 +67,22 @@ def python_tuple_repr(text: Column, number: Column) -> Column:
 
 
 # Parses one line written by python_tuple_repr for a word (words never need escapes).
-TUPLE_LINE_PATTERN = r"^\('(.*)', (-?[0-9]+)\)$"
+TUPLE_LINE_PATTERN = r"(?s)\A\('(.*)', (-?[0-9]+)\)\z"
+
+
+def parse_python_tuple_text(line: Column) -> Column:
+    """The text part of a line written by :func:`python_tuple_repr`, unescaped.
+
+    Escaped backslashes are split off first, so each remaining backslash starts
+    exactly one escape (``\\t``, ``\\n``, ``\\r`` or a quote).
+    """
+    body = F.regexp_extract(line, r"""(?s)\A\((['"])(.*)\1, -?[0-9]+\)\z""", 2)
+    pieces = F.split(body, r"\\\\", -1)
+
+    def unescape(piece: Column) -> Column:
+        piece = F.replace(piece, F.lit("\\t"), F.lit("\t"))
+        piece = F.replace(piece, F.lit("\\n"), F.lit("\n"))
+        piece = F.replace(piece, F.lit("\\r"), F.lit("\r"))
+        return F.replace(piece, F.lit("\\'"), F.lit("'"))
+
+    return F.array_join(F.transform(pieces, unescape), "\\")

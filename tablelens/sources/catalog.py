@@ -121,8 +121,8 @@ def describe_columns(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
     """
     rows = []
     for table in tables:
-        db, _, short = table.rpartition(".")
-        cols = spark.catalog.listColumns(short, db or None)
+        short = table.rpartition(".")[2]
+        cols = spark.catalog.listColumns(table)
         for i, c in enumerate(cols, start=1):
             rows.append((short, c.name, c.dataType, i, bool(c.isPartition)))
     return spark.createDataFrame(

@@ -106,3 +106,10 @@ def delimited_field(fields: Column, position: int) -> Column:
 
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

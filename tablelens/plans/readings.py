@@ -315,6 +315,11 @@ def top_polluted_hours(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return df.orderBy(F.desc_nulls_last("pm25"), F.asc("row_no")).limit(k).select(*TOP_HOURS_COLUMNS)
 
 
+TOP_POLLUTED_HOURS_SQL = f"""
+SELECT {', '.join(TOP_HOURS_COLUMNS)} FROM air_readings ORDER BY pm25 DESC NULLS LAST, row_no LIMIT 20
+"""
+
+
 def pm25_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of PM2.5 with each weather feature, missing values read as 0."""
     return correlations(readings(spark, data_dir), "pm25", WEATHER_FEATURES, nulls="zero")

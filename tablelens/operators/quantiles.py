@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.prefix import DEFAULT_BUCKETS, prefix_sums
+from tablelens.operators.prefix import DEFAULT_BUCKETS, DEFAULT_SMALL_KEYS, prefix_sums
 
 
 def quantile_alias(p: float) -> str:
@@ -29,6 +29,7 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float] = (0.5, 0.9, 0.99),
     buckets: int = DEFAULT_BUCKETS,
+    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """Nearest-rank quantiles over the non-NULL values of ``value``; one row.
 
@@ -38,7 +39,7 @@ def exact_quantiles(
     columns are NULL when there is no value.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = prefix_sums(hist, value, ["_n"], (), buckets)
+    cum = prefix_sums(hist, value, ["_n"], (), buckets, small_keys)
     picks = []
     for p in probs:
         frac = Fraction(str(p))

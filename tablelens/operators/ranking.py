@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.prefix import DEFAULT_BUCKETS, prefix_sums
+from tablelens.operators.prefix import DEFAULT_BUCKETS, DEFAULT_SMALL_KEYS, prefix_sums
 
 # Rows per tie slot when numbering tied rows; bounds the size of one window partition.
 DEFAULT_SLOT_ROWS = 1_000_000
@@ -24,28 +24,23 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-def rank_desc(
+def rank_keys(
     df: DataFrame,
     value: str,
     partition_cols: Sequence[str] = (),
-    out: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
+    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
-    """SQL ``rank()`` by ``value`` descending, NULLs last: 1 + rows with a higher value.
+    """One row per distinct (group, value), NULL values included, with ``_greater``
+    (rows of the group with a strictly higher value; for a NULL value, every
+    non-NULL row of the group) and ``_tie_rows`` (rows sharing group and value).
 
-    Rows with a NULL value share the rank 1 + (non-NULL rows of their group).
+    This table is as large as the number of distinct keys, usually far smaller
+    than the rows; join it back to rank them.
     """
-    return _rank_parts(df, value, partition_cols, buckets).withColumn(
-        out, (F.col("_greater") + 1).cast("int")
-    ).drop("_greater", "_tie_rows")
-
-
-def _rank_parts(df: DataFrame, value: str, partition_cols: Sequence[str], buckets: int) -> DataFrame:
-    """Attach ``_greater`` (rows of the group with a strictly higher value; NULL values
-    count every non-NULL row) and ``_tie_rows`` (rows sharing group and value)."""
     parts = list(partition_cols)
     hist = df.where(F.col(value).isNotNull()).groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = prefix_sums(hist, value, ["_n"], parts, buckets)
+    cum = prefix_sums(hist, value, ["_n"], parts, buckets, small_keys)
     ranked = cum.select(
         *parts,
         value,
@@ -72,9 +67,40 @@ def _rank_parts(df: DataFrame, value: str, partition_cols: Sequence[str], bucket
     else:
         non_null_rows = hist.agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
         null_ranked = null_groups.select(null_value, non_null_rows.alias("_greater"), "_tie_rows")
-    table = ranked.unionByName(null_ranked)
-    keys = _null_safe_keys(df, table, parts + [value])
-    return df.join(table, on=keys, how="inner").select(df["*"], table["_greater"], table["_tie_rows"])
+    return ranked.unionByName(null_ranked)
+
+
+def attach_keys(df: DataFrame, keys_table: DataFrame, cols: Sequence[str], extra: Sequence[str]) -> DataFrame:
+    """``df`` joined null-safely to a per-key table on ``cols``, adding ``extra``."""
+    cond = _null_safe_keys(df, keys_table, cols)
+    return df.join(keys_table, on=cond, how="inner").select(df["*"], *[keys_table[c] for c in extra])
+
+
+def rank_desc(
+    df: DataFrame,
+    value: str,
+    partition_cols: Sequence[str] = (),
+    out: str = "rank",
+    buckets: int = DEFAULT_BUCKETS,
+    small_keys: int = DEFAULT_SMALL_KEYS,
+) -> DataFrame:
+    """SQL ``rank()`` by ``value`` descending, NULLs last: 1 + rows with a higher value.
+
+    Rows with a NULL value share the rank 1 + (non-NULL rows of their group).
+    """
+    parts = list(partition_cols)
+    keys = rank_keys(df, value, parts, buckets, small_keys)
+    return attach_keys(df, keys, parts + [value], ["_greater"]).withColumn(
+        out, (F.col("_greater") + 1).cast("int")
+    ).drop("_greater")
+
+
+def _rank_parts(
+    df: DataFrame, value: str, partition_cols: Sequence[str], buckets: int, small_keys: int
+) -> DataFrame:
+    parts = list(partition_cols)
+    keys = rank_keys(df, value, parts, buckets, small_keys)
+    return attach_keys(df, keys, parts + [value], ["_greater", "_tie_rows"])
 
 
 def row_number_desc(
@@ -85,6 +111,7 @@ def row_number_desc(
     out: str = "row_number",
     buckets: int = DEFAULT_BUCKETS,
     slot_rows: int = DEFAULT_SLOT_ROWS,
+    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """SQL ``row_number()`` by ``value`` descending, NULLs last.
 
@@ -94,7 +121,7 @@ def row_number_desc(
     in one task; the order among ties is therefore open, as for SQL's row_number.
     """
     parts = list(partition_cols)
-    based = _rank_parts(df, value, parts, buckets)
+    based = _rank_parts(df, value, parts, buckets, small_keys)
     n_slots = F.greatest(F.lit(1), F.ceil(F.col("_tie_rows") / F.lit(slot_rows)))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     slotted = based.withColumn("_slot", F.pmod(row_hash, n_slots))
@@ -122,6 +149,7 @@ def running_total(
     partition_cols: Sequence[str] = (),
     out: str = "running_total",
     buckets: int = DEFAULT_BUCKETS,
+    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """Sum of ``value`` over rows of the same group whose value is at most this row's.
 
@@ -130,6 +158,6 @@ def running_total(
     """
     parts = list(partition_cols)
     hist = df.where(F.col(value).isNotNull()).groupBy(*parts, value).agg(F.sum(value).alias("_s"))
-    cum = prefix_sums(hist, value, ["_s"], parts, buckets).select(*parts, value, F.col("cum__s").alias(out))
+    cum = prefix_sums(hist, value, ["_s"], parts, buckets, small_keys).select(*parts, value, F.col("cum__s").alias(out))
     keys = _null_safe_keys(df, cum, parts) + [df[value] == cum[value]]
     return df.join(cum, on=keys, how="left").select(df["*"], cum[out])

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators.ranking import rank_desc, row_number_desc, running_total
+from tablelens.operators.ranking import attach_keys, rank_keys, row_number_desc, running_total
 from tablelens.sources.feeds import read_table
 
 # Salary bands, highest first: (lower bound, label). Below the last bound, or with
@@ -230,8 +230,12 @@ def staff_salary_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = row_number_desc(
         base, "salary", ["department"], tiebreak=["id", "name", "hire_date"], out="dept_rank"
     )
-    ranked = rank_desc(numbered, "salary", (), out="overall_rank")
-    return ranked.select("name", "department", "salary", "dept_rank", "overall_rank")
+    # Overall ranks per distinct salary, from the base rows, joined on once.
+    overall = rank_keys(base, "salary")
+    ranked = attach_keys(numbered, overall, ["salary"], ["_greater"])
+    return ranked.select(
+        "name", "department", "salary", "dept_rank", (F.col("_greater") + 1).cast("int").alias("overall_rank")
+    )
 
 
 def department_running_salary(spark: SparkSession, data_dir: str) -> DataFrame:

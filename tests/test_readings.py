@@ -37,3 +37,95 @@ ORACLE_CASES = [
 def test_matches_sql(spark, oracle, request, folder, query, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     oracle(query(spark, data_dir), data_dir, sql, ordered=ordered, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_exact_quantiles_bucketed(spark, request, folder):
+    from tablelens.operators.quantiles import exact_quantiles
+
+    data_dir = request.getfixturevalue(folder)
+    a = exact_quantiles(R.readings(spark, data_dir), "pm25", buckets=16, small_keys=0).first()
+    b = R.pm25_quantiles_exact(spark, data_dir).first()
+    assert tuple(a) == tuple(b)
+
+
+def test_exact_quantiles_rules(spark):
+    df = spark.createDataFrame([(v,) for v in [None, 5, 1, 2, 2, 3, 4, 4, 4, 10, 9]], "v INT")
+    from tablelens.operators.quantiles import exact_quantiles
+
+    vals = sorted(v for v in [5, 1, 2, 2, 3, 4, 4, 4, 10, 9])
+    for small in (0, 100):
+        r = exact_quantiles(df, "v", (0.5, 0.9, 0.99, 0.1), buckets=4, small_keys=small).first()
+        for p, got in zip((0.5, 0.9, 0.99, 0.1), r):
+            want = min(v for v in vals if sum(1 for x in vals if x <= v) >= p * len(vals))
+            assert got == want
+    empty = spark.createDataFrame([(None,)], "v INT")
+    assert tuple(exact_quantiles(empty, "v").first()) == (None, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_approx_quantiles_rank_error(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    vals = sorted(r.pm25 for r in R.readings(spark, data_dir).select("pm25").collect() if r.pm25 is not None)
+    got = R.pm25_quantiles_approx(spark, data_dir).first()
+    n = len(vals)
+    for p, q in zip((0.5, 0.9, 0.99), got):
+        ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+        assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n
+    assert got.p50 <= got.p90 <= got.p99
+
+
+def test_top_polluted_hours(spark, sf001):
+    got = R.top_polluted_hours(spark, sf001).collect()
+    vals = sorted((r.pm25 for r in R.readings(spark, sf001).collect() if r.pm25 is not None), reverse=True)[:20]
+    assert [r.pm25 for r in got] == vals
+
+
+def test_regression_matches_least_squares(spark, sf001):
+    import numpy as np
+
+    rows = [
+        r for r in R.distinct_readings(R.readings(spark, sf001)).collect()
+        if all(getattr(r, c) is not None and getattr(r, c) == getattr(r, c) for c in ["pm25", "temp", "dewp", "pres", "iws"])
+    ]
+    x = np.array([[1.0, r.temp, r.dewp, r.pres, r.iws] for r in rows])
+    y = np.array([float(r.pm25) for r in rows])
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    got = {r.term: r.coefficient for r in R.pm25_weather_regression(spark, sf001).collect()}
+    want = dict(zip(["intercept", "temp", "dewp", "pres", "iws"], beta))
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_calendar_rules(spark):
+    from tablelens.functions.calendar import date_from_parts, invalid_time_reason, season_label, timestamp_from_parts
+
+    df = spark.createDataFrame(
+        [(2024, 2, 30, 1), (2024, 2, 29, 24), (None, 1, 1, 1), (2023, 13, 1, 1), (2023, 12, 31, 23)],
+        "y INT, m INT, d INT, h INT",
+    )
+    got = df.select(
+        date_from_parts("y", "m", "d").alias("date"),
+        timestamp_from_parts("y", "m", "d", "h").alias("ts"),
+        invalid_time_reason("y", "m", "d", "h").alias("r"),
+        season_label("m").alias("s"),
+    ).collect()
+    import datetime as dt
+
+    assert [tuple(r) for r in got] == [
+        (None, None, "bad_day", "Winter"),
+        (dt.date(2024, 2, 29), None, "bad_hour", "Winter"),
+        (None, None, "null_part", "Winter"),
+        (None, None, "bad_month", "Fall"),
+        (dt.date(2023, 12, 31), dt.datetime(2023, 12, 31, 23), None, "Winter"),
+    ]
+
+
+def test_correlation_null_rules(spark):
+    from tablelens.operators.statistics import correlations
+
+    df = spark.createDataFrame([(1.0, 2.0, 7.0), (2.0, 4.0, 7.0), (3.0, 6.0, 7.0), (None, 8.0, 7.0)], "y DOUBLE, x DOUBLE, c DOUBLE")
+    zero = correlations(df, "y", ["x", "c"], nulls="zero").first()
+    drop = correlations(df, "y", ["x", "c"], nulls="drop").first()
+    assert abs(zero.corr_x - (-0.2)) < 1e-12 and zero.corr_c is None
+    assert abs(drop.corr_x - 1.0) < 1e-12 and drop.corr_c is None

@@ -119,3 +119,30 @@ def test_salary_band_edges(spark, tmp_path):
     ).withColumn("hire_date", F.lit(None).cast("date")).write.parquet(path)
     got = {r.name: r.salary_level for r in S.staff_salary_band(spark, str(tmp_path)).collect()}
     assert got == {"a": "高薪", "b": "中薪", "c": "中薪", "d": "基础薪资", "e": "基础薪资"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_bucketed_paths_match_windows(spark, request, folder):
+    # Force the bucketed plan (no small-key shortcut) and compare with SQL windows.
+    from pyspark.sql import Window
+
+    base = S.staff(spark, request.getfixturevalue(folder)).select("id", "name", "department", "salary")
+    got = rank_desc(base, "salary", ["department"], buckets=8, small_keys=0)
+    want = base.withColumn(
+        "rank", F.rank().over(Window.partitionBy("department").orderBy(F.desc_nulls_last("salary")))
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    tot = running_total(base, "salary", ["department"], buckets=8, small_keys=0)
+    w = Window.partitionBy("department").orderBy("salary")
+    want_tot = base.withColumn("running_total", F.when(F.col("salary").isNotNull(), F.sum("salary").over(w)))
+    assert tot.exceptAll(want_tot).count() == 0 and want_tot.exceptAll(tot).count() == 0
+    nums = row_number_desc(base, "salary", ["department"], tiebreak=["id"], buckets=8, small_keys=0, slot_rows=3)
+    rows = nums.collect()
+    by_dept = {}
+    for r in rows:
+        by_dept.setdefault(r.department, []).append(r)
+    for rs in by_dept.values():
+        assert sorted(r.row_number for r in rs) == list(range(1, len(rs) + 1))
+        ordered = sorted(rs, key=lambda r: r.row_number)
+        sal = [(-r.salary if r.salary is not None else float("inf")) for r in ordered]
+        assert sal == sorted(sal)

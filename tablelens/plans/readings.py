@@ -39,9 +39,17 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "air_readings")
 
 
-def distinct_readings(df: DataFrame) -> DataFrame:
-    """One row per ``row_no``: re-sent copies are identical, so any copy will do."""
-    return df.dropDuplicates(["row_no"])
+def distinct_readings(df: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``row_no`` with ``cols`` (all columns when none are named).
+
+    Rows sharing ``row_no`` are identical copies, so de-duplicating on the row's
+    values gives one row per ``row_no``. Written as ``distinct`` over the needed
+    columns, it plans as a hash aggregation with map-side de-duplication, and the
+    scan reads only those columns.
+    """
+    if cols:
+        df = df.select("row_no", *[c for c in cols if c != "row_no"])
+    return df.distinct()
 
 
 # ---------------------------------------------------------------- grouped means
@@ -136,7 +144,7 @@ ORDER BY avg_pm25 DESC NULLS LAST, cbwd NULLS FIRST
 
 def city_season_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 and reading count per city and season, each reading counted once."""
-    once = distinct_readings(readings(spark, data_dir))
+    once = distinct_readings(readings(spark, data_dir), "city", "month", "pm25")
     return once.groupBy("city", season_label("month").alias("season")).agg(
         F.avg("pm25").alias("avg_pm25"), F.count(F.lit(1)).alias("n")
     )
@@ -151,7 +159,7 @@ FROM once GROUP BY 1, 2
 
 def daily_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean PM2.5 and reading count per station, for real calendar dates."""
-    once = distinct_readings(readings(spark, data_dir))
+    once = distinct_readings(readings(spark, data_dir), "station", "year", "month", "day", "pm25")
     dated = once.withColumn("date", date_from_parts("year", "month", "day")).where(F.col("date").isNotNull())
     return dated.groupBy("station", "date").agg(F.avg("pm25").alias("avg_pm25"), F.count(F.lit(1)).alias("n"))
 
@@ -169,7 +177,7 @@ WHERE date IS NOT NULL GROUP BY station, date
 
 def station_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: readings received (each once) and the share without PM2.5."""
-    once = distinct_readings(readings(spark, data_dir))
+    once = distinct_readings(readings(spark, data_dir), "station", "pm25")
     return (
         once.groupBy("station")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("pm25").isNull()).alias("n_missing"))
@@ -484,9 +492,8 @@ def pm25_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     Trained on complete, non-NaN rows, each reading once. The fitted model is saved
     for scoring new readings; the result lists its terms and coefficients.
     """
-    once = distinct_readings(readings(spark, data_dir))
     cols = ["pm25"] + WEATHER_FEATURES
-    complete = once.select(*cols)
+    complete = distinct_readings(readings(spark, data_dir), *cols).select(*cols)
     for c in cols:
         complete = complete.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
     model = fit_linear_model(complete, "pm25", WEATHER_FEATURES)

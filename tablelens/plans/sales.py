@@ -161,9 +161,11 @@ FROM m ORDER BY year, month
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by`` (folder per value).
 
-    Rows are first clustered by the partition keys so each task writes few files.
+    No shuffle: each task sorts its own rows by the partition keys and writes one
+    file per key it holds. Shuffling on the keys instead would send a whole month
+    (and later months hold the most rows) to a single task.
     """
-    df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def partition_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -172,21 +172,21 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
     belong to one day (its name carries the date).
     """
     new_rows = _typed_rows(latest_deliveries(deliveries))
-    # Distinct days of this load: a calendar-sized list, the only driver-side data.
-    days = [r["day"] for r in deliveries.select("day").distinct().collect()]
-    if not days:
-        return
-    existing = spark.table(table).where(F.col("day").isin(days))
-    if existing.limit(1).count() == 0:
+    # Catalog metadata only: an empty table needs no merge.
+    if not spark.sql(f"SHOW PARTITIONS {table}").take(1):
         replace_partitions(spark, new_rows, table)
         return
+    # Existing rows of the delivered days only; the semi join on the partition
+    # column lets Spark prune the other day partitions at run time.
+    days = new_rows.select("day").distinct()
+    existing = spark.table(table).join(days, "day", "left_semi")
     combined = existing.unionByName(new_rows)
     newest = combined.groupBy("source_file").agg(F.max("loaded_at").alias("_newest"))
     keep = combined.join(
         newest,
         (combined["source_file"] == newest["source_file"]) & (combined["loaded_at"] == newest["_newest"]),
         "left_semi",
-    ).dropDuplicates(["source_file", "loaded_at", "line_no"])
+    ).distinct()  # a delivery loaded again appears twice; its rows are identical
     replace_partitions(spark, stage(spark, keep, staging), table)
 
 

@@ -69,3 +69,9 @@ def invalid_time_reason(
         .when(date_from_parts(y, m, d).isNull(), F.lit("bad_day"))
         .when(~h.between(0, 23), F.lit("bad_hour"))
     )
+
+
+def constant_columns(label: str, at=None) -> list[Column]:
+    """A literal ``label`` column and the query's timestamp (``at`` when given)."""
+    ts = F.current_timestamp() if at is None else F.lit(at)
+    return [F.lit(label).alias("label"), ts.alias("at")]

@@ -70,3 +70,12 @@ def fit_linear_model(df: DataFrame, label: str, features: Sequence[str]):
         fitIntercept=True,
     )
     return lr.fit(assembled.select("_features", F.col(label).cast("double").alias(label)))
+
+
+def range_count(spark, start: int, end: int, above: int) -> DataFrame:
+    """Count the integers of ``[start, end)`` greater than ``above``.
+
+    ``spark.range`` generates the values inside the tasks, and the count combines
+    per task, so nothing is materialised.
+    """
+    return spark.range(start, end).where(F.col("id") > above).agg(F.count(F.lit(1)).alias("n"))

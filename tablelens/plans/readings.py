@@ -486,17 +486,43 @@ READINGS_ROWS_SQL = "SELECT * FROM air_readings"
 # ---------------------------------------------------------------- model
 
 
+def complete_weather_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Readings (each once) whose PM2.5 and weather features are all present and not NaN."""
+    cols = ["pm25"] + WEATHER_FEATURES
+    complete = distinct_readings(readings(spark, data_dir), *extra, *cols).select(*extra, *cols)
+    for c in cols:
+        complete = complete.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
+    return complete
+
+
+def pm25_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every complete reading with the saved PM2.5 weather model.
+
+    Fits the model, saves it, loads it back as a scoring job would, and returns
+    each reading's row number, observed PM2.5, prediction and residual. Scoring is
+    a projection in every task; nothing is collected.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegressionModel
+
+    rows = complete_weather_rows(spark, data_dir, "row_no")
+    path = new_scratch_dir(spark, "pm25_model")
+    fit_linear_model(rows, "pm25", WEATHER_FEATURES).write().save(path)
+    model = LinearRegressionModel.load(path)
+    features = VectorAssembler(inputCols=WEATHER_FEATURES, outputCol="_features").transform(rows)
+    scored = model.setFeaturesCol("_features").setPredictionCol("predicted").transform(features)
+    return scored.select(
+        "row_no", "pm25", "predicted", (F.col("pm25") - F.col("predicted")).alias("residual")
+    )
+
+
 def pm25_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares model of PM2.5 on temperature, dew point, pressure and wind.
 
     Trained on complete, non-NaN rows, each reading once. The fitted model is saved
     for scoring new readings; the result lists its terms and coefficients.
     """
-    cols = ["pm25"] + WEATHER_FEATURES
-    complete = distinct_readings(readings(spark, data_dir), *cols).select(*cols)
-    for c in cols:
-        complete = complete.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
-    model = fit_linear_model(complete, "pm25", WEATHER_FEATURES)
+    model = fit_linear_model(complete_weather_rows(spark, data_dir), "pm25", WEATHER_FEATURES)
     model.write().save(new_scratch_dir(spark, "pm25_model"))
     terms = [("intercept", float(model.intercept))] + [
         (name, float(coef)) for name, coef in zip(WEATHER_FEATURES, model.coefficients.toArray())

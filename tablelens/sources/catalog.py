@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _quote(name: str) -> str:
@@ -97,6 +98,43 @@ def insert_overwrite_partition(spark: SparkSession, df: DataFrame, table: str, p
     spark.catalog.dropTempView(view)
 
 
+def partition_append(spark: SparkSession, df: DataFrame, table: str, partition: dict) -> None:
+    """Append ``df``'s rows to one named partition; the value comes from ``partition``."""
+    view = f"_tablelens_src_{abs(hash((table, tuple(partition.items()), 'append')))}"
+    target = spark.table(table).schema
+    data_cols = [f for f in target.fields if f.name not in partition]
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in data_cols]).createOrReplaceTempView(view)
+    spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in partition.items())
+    cols = ", ".join(f"`{f.name}`" for f in data_cols)
+    spark.sql(f"INSERT INTO {_quote(table)} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def partition_load(
+    spark: SparkSession, path: str, table: str, partition: dict, sep: str = ","
+) -> None:
+    """Replace one partition with the rows of a headerless delimited text file.
+
+    The file is parsed by position with the table's column types; loading the same
+    file again leaves the same rows, and other partitions are untouched.
+    """
+    from tablelens.sources.files import delimited_scan
+
+    target = spark.table(table).schema
+    data_schema = StructType([f for f in target.fields if f.name not in partition])
+    insert_overwrite_partition(spark, delimited_scan(spark, path, data_schema, sep), table, partition)
+
+
+def list_tables(spark: SparkSession, db: str | None = None) -> DataFrame:
+    """Tables of ``db`` (the current database when None)."""
+    return spark.sql(f"SHOW TABLES IN {_quote(db)}" if db else "SHOW TABLES")
+
+
+def list_databases(spark: SparkSession) -> DataFrame:
+    """All databases of the catalog."""
+    return spark.sql("SHOW DATABASES")
+
+
 def _sql_literal(v) -> str:
     if isinstance(v, str):
         return _sql_string(v)

@@ -30,6 +30,17 @@ PRODUCT_SALES_SCHEMA = (
 )
 TEXT_LINES_SCHEMA = "file_name STRING, line_no INT, value STRING"
 
+# Header names of the original hourly sensor CSV export, mapped to the feed's names.
+SENSOR_CSV_COLUMNS = {
+    "pm2.5": "pm25",
+    "DEWP": "dewp",
+    "TEMP": "temp",
+    "PRES": "pres",
+    "Iws": "iws",
+    "Is": "snow_hours",
+    "Ir": "rain_hours",
+}
+
 # Columns of the readings feed holding measurements (everything but identity and time).
 MEASUREMENT_COLUMNS = ["pm25", "dewp", "temp", "pres", "iws", "snow_hours", "rain_hours", "cbwd"]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, StructType
 
 # Formats for zone-free timestamps in text files, with full microsecond precision.
 TIMESTAMP_NTZ_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -104,6 +105,45 @@ def delimited_field(fields: Column, position: int) -> Column:
     return F.nullif(F.try_element_at(fields, F.lit(position)), F.lit("\\N"))
 
 
+# Field separator of a delimited text table that declares none (Ctrl-A).
+DEFAULT_FIELD_SEPARATOR = "\x01"
+
+
+def delimited_scan(
+    spark: SparkSession, path: str, schema: str | StructType, sep: str = DEFAULT_FIELD_SEPARATOR
+) -> DataFrame:
+    """Read headerless delimited text files by position, the way a text table does.
+
+    Unlike CSV: quotes are ordinary characters, ``\\N`` is NULL, a missing field is
+    NULL, extra fields are dropped, an empty string field stays empty, and a value
+    that does not parse as its column's type (an empty one included) is NULL.
+    Integer columns accept only an optional minus sign and ASCII digits.
+    """
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    fields = delimited_fields(F.col("value"), sep)
+    cols = []
+    for i, f in enumerate(struct.fields, start=1):
+        raw = delimited_field(fields, i)
+        if isinstance(f.dataType, StringType):
+            typed = raw
+        elif isinstance(f.dataType, (IntegerType, LongType, ShortType, ByteType)):
+            typed = F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast(f.dataType))
+        else:
+            typed = raw.try_cast(f.dataType)
+        cols.append(typed.alias(f.name))
+    return text_scan(spark, path).select(*cols)
+
+
+def inline_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A table from literal rows (for small lookup tables and examples)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns, including names with dots such as ``pm2.5``."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 

@@ -129,3 +129,15 @@ def test_correlation_null_rules(spark):
     drop = correlations(df, "y", ["x", "c"], nulls="drop").first()
     assert abs(zero.corr_x - (-0.2)) < 1e-12 and zero.corr_c is None
     assert abs(drop.corr_x - 1.0) < 1e-12 and drop.corr_c is None
+
+
+def test_model_predictions_follow_coefficients(spark, sf001):
+    coef = {r.term: r.coefficient for r in R.pm25_weather_regression(spark, sf001).collect()}
+    rows = R.pm25_model_predictions(spark, sf001)
+    feats = R.complete_weather_rows(spark, sf001, "row_no")
+    joined = rows.join(feats.drop("pm25"), "row_no").collect()
+    assert len(joined) == rows.count() == feats.count()
+    for r in joined[:200]:
+        want = coef["intercept"] + sum(coef[f] * getattr(r, f) for f in R.WEATHER_FEATURES)
+        assert abs(r.predicted - want) <= 1e-6 * max(1.0, abs(want))
+        assert abs(r.residual - (r.pm25 - r.predicted)) <= 1e-9

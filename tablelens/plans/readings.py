@@ -28,7 +28,7 @@ from tablelens.sources.files import csv_scan, csv_sink, dataset_copy
 
 WEATHER_FEATURES = ["temp", "dewp", "pres", "iws"]
 
-# SQL form of the season rule, for the reference queries below.
+# SQL form of the season rule, for the SQL statements below.
 SEASON_SQL = (
     "CASE WHEN month IN (12, 1, 2) THEN 'Winter' WHEN month IN (3, 4, 5) THEN 'Spring' "
     "WHEN month IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END"

@@ -23,7 +23,7 @@ from tablelens.sources.feeds import read_table
 SALARY_BANDS = [(9000, "高薪"), (7000, "中薪")]
 DEFAULT_SALARY_BAND = "基础薪资"
 
-# The reference date for hire-date arithmetic in the registered query.
+# The as-of date for hire-date arithmetic in the registered query.
 HIRE_DATES_AS_OF = dt.date(2026, 1, 1)
 
 

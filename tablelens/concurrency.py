@@ -1,0 +1,27 @@
+"""Submit independent Spark actions concurrently.
+
+Spark runs jobs from several driver threads at the same time and shares the
+executors between them. A job made of many small, independent writes (report
+sections, tables of a warehouse load) then keeps the cluster busy instead of
+running one short job after another.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+DEFAULT_WORKERS = 4
+
+
+def run_all(actions: Iterable[Callable[[], object]], max_workers: int = DEFAULT_WORKERS) -> list:
+    """Run the callables concurrently; return their results in order.
+
+    The first failure is raised after every action has finished.
+    """
+    actions = list(actions)
+    if len(actions) <= 1 or max_workers <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

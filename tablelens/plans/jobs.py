@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.concurrency import run_all
 from tablelens.plans import readings as R
 from tablelens.scratch import new_scratch_dir
 from tablelens.sources.feeds import AIR_READINGS_SCHEMA, table_path
@@ -75,13 +76,18 @@ def exploration_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFr
 def run_sensor_exploration(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
     """Write every profile section as a Parquet folder under ``dst``; list them.
 
+    The sections are independent, so they are written as concurrent Spark jobs.
     Returns one row per section with its row count, read from what was written.
     """
+    sections = exploration_sections(spark, data_dir)
+
+    def writer(name: str, section: DataFrame):
+        return lambda: section.write.mode("errorifexists").parquet(f"{dst}/{name}")
+
+    run_all(writer(name, section) for name, section in sections.items())
     summary = None
-    for name, section in exploration_sections(spark, data_dir).items():
-        path = f"{dst}/{name}"
-        section.write.mode("errorifexists").parquet(path)
-        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    for name in sections:
+        row = spark.read.parquet(f"{dst}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("section"), "n_rows"
         )
         summary = row if summary is None else summary.unionByName(row)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.parsing import is_strict_int, strict_int
 from tablelens.scratch import new_scratch_dir, unique_name
-from tablelens.sources.catalog import create_database, create_table, replace_partitions, stage
+from tablelens.sources.catalog import append_rows, create_database, create_table, replace_partitions, stage
 from tablelens.sources.feeds import read_table
 from tablelens.sources.files import delimited_field, delimited_fields
 
@@ -176,6 +176,12 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
     if not spark.sql(f"SHOW PARTITIONS {table}").take(1):
         replace_partitions(spark, new_rows, table)
         return
+    # Files never loaded before only add rows: append them, other files untouched.
+    delivered = new_rows.select("source_file").distinct()
+    loaded = spark.table(table).select("source_file").join(delivered, "source_file", "left_semi")
+    if not loaded.take(1):
+        append_rows(spark, new_rows, table)
+        return
     # Existing rows of the delivered days only; the semi join on the partition
     # column lets Spark prune the other day partitions at run time.
     days = new_rows.select("day").distinct()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.concurrency import run_all
 from tablelens.plans.sales import revenue_per_product
 from tablelens.plans.staff import salary_stats
 from tablelens.scratch import new_scratch_dir, unique_name
@@ -43,8 +44,10 @@ def load_warehouse(spark: SparkSession, db: str, data_dir: str) -> None:
 
     Appending twice stores every row twice, as the source system's INSERT INTO did.
     """
-    for name in WAREHOUSE_TABLES:
-        append_rows(spark, read_table(spark, data_dir, name), f"{db}.{name}")
+    def loader(name: str):
+        return lambda: append_rows(spark, read_table(spark, data_dir, name), f"{db}.{name}")
+
+    run_all(loader(name) for name in WAREHOUSE_TABLES)
 
 
 def table_row_counts(spark: SparkSession, db: str) -> DataFrame:
@@ -121,9 +124,14 @@ def warehouse_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     each report with its row count."""
     db = new_warehouse(spark)
     load_warehouse(spark, db, data_dir)
+    reports = warehouse_reports(spark, db)
+
+    def saver(name: str, report: DataFrame):
+        return lambda: report.write.mode("errorifexists").saveAsTable(f"{db}.{name}")
+
+    run_all(saver(name, report) for name, report in reports.items())
     summary = None
-    for name, report in warehouse_reports(spark, db).items():
-        report.write.mode("errorifexists").saveAsTable(f"{db}.{name}")
+    for name in reports:
         row = spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"
         )

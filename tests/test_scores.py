@@ -82,6 +82,10 @@ def test_reload_replaces_only_the_redelivered_file(spark, tmp_path):
     C.load_score_deliveries(spark, table, stale, str(tmp_path / "s4"))
     got = sorted((r.student_id, r.score, r.day) for r in spark.table(table).collect())
     assert got == [(1, 55, "2025-03-03"), (1, 80, "2025-03-04"), (3, 70, "2025-03-03")]
+    new_file = _deliveries(spark, [("c/score_20250303.txt", "2025-03-03", t2, 1, "7,q,m,40,2025-03-03")])
+    C.load_score_deliveries(spark, table, new_file, str(tmp_path / "s5"))  # a new file is appended
+    got = sorted((r.student_id, r.score, r.day) for r in spark.table(table).collect())
+    assert got == [(1, 55, "2025-03-03"), (1, 80, "2025-03-04"), (3, 70, "2025-03-03"), (7, 40, "2025-03-03")]
 
 
 def test_half_up_rounding(spark):

@@ -9,13 +9,18 @@ can run repeatedly and in any order without clobbering one another.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raise if the session has none."""
+    """The session's checkpoint folder.
+
+    When none is set, local mode gets a fresh temporary folder; on a cluster this
+    raises, because a machine-local folder is not visible to other executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -24,6 +29,10 @@ def scratch_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        # Local mode runs on one machine, so a local folder is shared by all tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablelens-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: point it at a shared folder "
         "(for example an HDFS or object-store path) before running jobs that write"

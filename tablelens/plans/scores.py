@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.parsing import is_strict_int, strict_int
+from tablelens.operators.topk import top_groups_by_mean
 from tablelens.scratch import new_scratch_dir, unique_name
 from tablelens.sources.catalog import append_rows, create_database, create_table, replace_partitions, stage
 from tablelens.sources.feeds import read_table
@@ -272,33 +273,9 @@ FROM loaded GROUP BY course_name
 """
 
 
-def mean_rounded_half_up(total: F.Column, n: F.Column) -> F.Column:
-    """``total / n`` rounded half away from zero to two decimals, exactly.
-
-    Integer arithmetic on the sum and count: the two-decimal result is
-    ``sign * floor((200 * |total| + n) / (2 * n)) / 100``, so no binary rounding of
-    the mean can move a half. NULL when ``n`` is 0.
-    """
-    num = F.lit(200) * F.abs(total) + n
-    den = F.lit(2) * n
-    hundredths = ((num - F.pmod(num, den)) / den).cast("bigint")
-    return F.when(n > 0, F.signum(total) * hundredths / F.lit(100.0))
-
-
 def top_by_average(df: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` (student_id, student_name) groups with the highest rounded mean score.
-
-    Groups aggregate with map-side partial sums; the top ``k`` is taken without a
-    full sort (each task keeps its best ``k``). Ties at the cut are broken by id and
-    name so the result is repeatable.
-    """
-    s = F.col("score")
-    per_student = df.groupBy("student_id", "student_name").agg(
-        mean_rounded_half_up(F.sum(s), F.count(s)).alias("avg_score")
-    )
-    return per_student.orderBy(
-        F.desc_nulls_last("avg_score"), F.asc_nulls_last("student_id"), F.asc_nulls_last("student_name")
-    ).limit(k)
+    """The ``k`` (student_id, student_name) groups with the highest rounded mean score."""
+    return top_groups_by_mean(df, ["student_id", "student_name"], "score", k=k, digits=2, out="avg_score")
 
 
 def top_students_by_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,18 @@ def _batch_writer(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, updates: str, keys: list[str], values: list[str]) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    """All batch folders written so far, or no rows when no batch has written yet."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], f"{empty_schema}, batch_id INT")
+
+
+def latest_per_key(
+    spark: SparkSession, updates: str, keys: list[str], values: list[str], empty_schema: str
+) -> DataFrame:
     """Each key's values from the newest batch that updated it (one aggregation)."""
-    df = spark.read.parquet(updates)
+    df = read_batches(spark, updates, empty_schema)
     return df.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
@@ -69,7 +78,7 @@ def seasonal_means_stream(
     )
     snapshots = f"{work}/snapshots"
     _run(agg.writeStream.outputMode("complete").foreachBatch(_batch_writer(snapshots)), f"{work}/checkpoint")
-    all_snapshots = spark.read.parquet(snapshots)
+    all_snapshots = read_batches(spark, snapshots, "season STRING, avg_pm25 DOUBLE, n BIGINT")
     newest = all_snapshots.agg(F.max("batch_id")).scalar()
     return (
         all_snapshots.where(F.col("batch_id") == newest)
@@ -114,7 +123,13 @@ def hourly_city_means_stream(
     )
     updates = f"{work}/updates"
     _run(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(updates)), f"{work}/checkpoint")
-    return latest_per_key(spark, updates, ["city", "ts"], ["avg_pm25", "n"])
+    return latest_per_key(
+        spark,
+        updates,
+        ["city", "ts"],
+        ["avg_pm25", "n"],
+        "city STRING, event_at TIMESTAMP, ts TIMESTAMP_NTZ, avg_pm25 DOUBLE, n BIGINT",
+    )
 
 
 # ---------------------------------------------------------------- word counts
@@ -139,7 +154,7 @@ def word_count_stream(
     )
     updates = f"{work}/updates"
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(updates)), f"{work}/checkpoint")
-    return latest_per_key(spark, updates, ["word"], ["n"])
+    return latest_per_key(spark, updates, ["word"], ["n"], "word STRING, n BIGINT")
 
 
 # ---------------------------------------------------------------- score loads

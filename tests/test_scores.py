@@ -89,6 +89,10 @@ def test_reload_replaces_only_the_redelivered_file(spark, tmp_path):
 
 
 def test_half_up_rounding(spark):
+    from tablelens.operators.topk import mean_rounded_half_up
+
     df = spark.createDataFrame([(641, 8), (-641, 8), (2, 3), (1, 0), (0, 5)], "s BIGINT, n BIGINT")
-    got = [r.v for r in df.select(C.mean_rounded_half_up(F.col("s"), F.col("n")).alias("v")).collect()]
+    got = [r.v for r in df.select(mean_rounded_half_up(F.col("s"), F.col("n")).alias("v")).collect()]
     assert got == [80.13, -80.13, 0.67, None, 0.0]
+    one = [r.v for r in df.select(mean_rounded_half_up(F.col("s"), F.col("n"), 1).alias("v")).collect()]
+    assert one == [80.1, -80.1, 0.7, None, 0.0]

@@ -113,3 +113,12 @@ def test_score_loads_resume(spark, folder, tmp_path):
     got = S.score_loads_stream(spark, source, work)
     want = C.score_partition_load_job(spark, folder)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_empty_source_gives_empty_results(spark, tmp_path):
+    source = tmp_path / "empty"
+    source.mkdir()
+    assert S.seasonal_means_stream(spark, str(source), str(tmp_path / "w1")).count() == 0
+    assert S.hourly_city_means_stream(spark, str(source), str(tmp_path / "w2")).count() == 0
+    assert S.word_count_stream(spark, str(source), str(tmp_path / "w3")).count() == 0
+    assert S.score_loads_stream(spark, str(source), str(tmp_path / "w4")).count() == 0

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators.statistics import range_count
@@ -61,3 +60,15 @@ def test_sensor_header_rename(spark, tmp_path):
 
 def test_range_count(spark):
     assert range_count(spark, 0, 100_000, 100).first().n == 99_899
+
+
+def test_constant_columns(spark):
+    import datetime as dt
+
+    from tablelens.functions.calendar import constant_columns
+
+    at = dt.datetime(2026, 1, 1, 12, 0)
+    row = spark.range(1).select(*constant_columns("Hello", at)).first()
+    assert (row.label, row.at) == ("Hello", at)
+    now = spark.range(1).select(*constant_columns("x")).first()
+    assert now.at is not None

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablelens.plans import jobs as J
 from tablelens.plans import readings as R

@@ -21,14 +21,10 @@ def pearson(y: Column, x: Column) -> Column:
     return F.try_divide(sxy, F.sqrt(sxx * syy))
 
 
-def correlations(
-    df: DataFrame,
-    target: str,
-    features: Sequence[str],
-    nulls: str = "zero",
-    prefix: str = "corr_",
-) -> DataFrame:
-    """One row with the correlation of ``target`` with each feature, in one pass.
+def correlation_columns(
+    target: str, features: Sequence[str], nulls: str = "zero", prefix: str = "corr_"
+) -> list[Column]:
+    """Aggregate columns: the correlation of ``target`` with each feature.
 
     ``nulls="zero"`` reads a missing value as 0, as ``DataFrame.stat.corr`` on the
     source column did, so every row contributes. ``nulls="drop"`` uses only rows
@@ -46,7 +42,18 @@ def correlations(
             both = y0.isNotNull() & x0.isNotNull() & ~F.isnan(y0) & ~F.isnan(x0)
             y, x = F.when(both, y0), F.when(both, x0)
         cols.append(pearson(y, x).alias(f"{prefix}{f}"))
-    return df.agg(*cols)
+    return cols
+
+
+def correlations(
+    df: DataFrame,
+    target: str,
+    features: Sequence[str],
+    nulls: str = "zero",
+    prefix: str = "corr_",
+) -> DataFrame:
+    """One row with the correlation of ``target`` with each feature, in one pass."""
+    return df.agg(*correlation_columns(target, features, nulls, prefix))
 
 
 def fit_linear_model(df: DataFrame, label: str, features: Sequence[str]):

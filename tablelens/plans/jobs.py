@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.calendar import season_label
+from tablelens.operators.statistics import correlation_columns
 from tablelens.plans import readings as R
 from tablelens.scratch import new_scratch_dir
-from tablelens.sources.feeds import AIR_READINGS_SCHEMA, table_path
+from tablelens.sources.feeds import AIR_READINGS_SCHEMA, MEASUREMENT_COLUMNS, table_path
 from tablelens.sources.files import csv_scan, csv_sink
 
 SEASON_REPORT_SCHEMA = "season STRING, avg_pm25 DOUBLE, n BIGINT"
+QUANTILE_PROBS = (0.5, 0.9, 0.99)
 
 
 def read_feed(spark: SparkSession, src: str, fmt: str = "csv") -> DataFrame:
@@ -46,29 +49,88 @@ def seasonal_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_seasonal_report(spark, out)
 
 
-def exploration_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every section of the readings profile, as lazy DataFrames."""
+# ---------------------------------------------------------------- profile
+
+
+def calendar_cube(df: DataFrame) -> DataFrame:
+    """PM2.5 sum, non-NULL count and row count per (year, month, hour, wind).
+
+    Means merge exactly from sums and counts, so every grouped mean of the profile
+    (by year and month, month, season, hour, wind) is derived from this cube,
+    which holds a few thousand rows however large the feed is.
+    """
+    return df.groupBy("year", "month", "hour", "cbwd").agg(
+        F.sum("pm25").alias("pm25_sum"), F.count("pm25").alias("pm25_n"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def cube_means(cube: DataFrame, keys: list, with_n: bool) -> DataFrame:
+    """Mean PM2.5 (and row count) per ``keys``, merged from the calendar cube."""
+    cols = [F.try_divide(F.sum("pm25_sum"), F.sum("pm25_n")).alias("avg_pm25")]
+    if with_n:
+        cols.append(F.sum("rows").cast("bigint").alias("n"))
+    return cube.groupBy(*keys).agg(*cols)
+
+
+def global_profile(df: DataFrame) -> DataFrame:
+    """One pass over the feed, one row: missing counts, the PM2.5 summary,
+    approximate quantiles and both forms of the weather correlations."""
+    pm = F.col("pm25")
+    return df.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in MEASUREMENT_COLUMNS],
+        F.count(pm).alias("count"),
+        F.avg(pm).alias("mean"),
+        F.stddev_samp(pm).alias("stddev"),
+        F.min(pm).alias("min"),
+        F.max(pm).alias("max"),
+        F.percentile_approx(pm.cast("double"), list(QUANTILE_PROBS), 1000).alias("_q"),
+        *correlation_columns("pm25", R.WEATHER_FEATURES, "zero", "corr_"),
+        *correlation_columns("pm25", R.WEATHER_FEATURES, "drop", "pair_"),
+    )
+
+
+def exploration_sections(spark: SparkSession, data_dir: str, work: str) -> dict[str, DataFrame]:
+    """Every section of the readings profile.
+
+    The feed is scanned once for the calendar cube and once for the global row,
+    both staged under ``work``; the grouped and global sections read those small
+    tables. Exact quantiles, the heavy-pollution profile, the top hours and the
+    preview read the feed themselves.
+    """
     feed = R.readings(spark, data_dir)
+    calendar_cube(feed).write.mode("errorifexists").parquet(f"{work}/calendar_cube")
+    global_profile(feed).write.mode("errorifexists").parquet(f"{work}/global")
+    cube = spark.read.parquet(f"{work}/calendar_cube")
+    glob = spark.read.parquet(f"{work}/global")
     schema = spark.createDataFrame(
         [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(feed.schema.fields, start=1)],
         "ordinal INT, column STRING, type STRING",
     )
+    by_mean = [F.desc_nulls_last("avg_pm25")]
     return {
         "schema": schema,
         "preview": R.readings_preview(spark, data_dir),
-        "missing_counts": R.readings_missing_counts(spark, data_dir),
-        "pm25_summary": R.pm25_summary(spark, data_dir),
-        "by_year_month": R.pm25_by_year_month(spark, data_dir),
-        "by_month": R.pm25_by_month(spark, data_dir),
-        "by_season": R.pm25_by_season(spark, data_dir),
-        "by_hour": R.pm25_by_hour(spark, data_dir),
-        "by_wind": R.pm25_by_wind(spark, data_dir),
+        "missing_counts": glob.select(*[f"missing_{c}" for c in MEASUREMENT_COLUMNS]),
+        "pm25_summary": glob.select("count", "mean", "stddev", "min", "max"),
+        "by_year_month": cube_means(cube, ["year", "month"], True).orderBy(
+            F.asc_nulls_first("year"), F.asc_nulls_first("month")
+        ),
+        "by_month": cube_means(cube, ["month"], False).orderBy(*by_mean, F.asc_nulls_first("month")),
+        "by_season": cube_means(cube.withColumn("season", season_label("month")), ["season"], True).orderBy(
+            *by_mean, "season"
+        ),
+        "by_hour": cube_means(cube, ["hour"], False).orderBy(F.asc_nulls_first("hour")),
+        "by_wind": cube_means(cube, ["cbwd"], True).orderBy(*by_mean, F.asc_nulls_first("cbwd")),
         "quantiles_exact": R.pm25_quantiles_exact(spark, data_dir),
-        "quantiles_approx": R.pm25_quantiles_approx(spark, data_dir),
+        "quantiles_approx": glob.select(
+            *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(QUANTILE_PROBS)]
+        ),
         "heavy_pollution": R.heavy_pollution_profile(spark, data_dir),
         "top_hours": R.top_polluted_hours(spark, data_dir),
-        "correlations": R.pm25_correlations(spark, data_dir),
-        "correlations_pairwise": R.pm25_correlations_pairwise(spark, data_dir),
+        "correlations": glob.select(*[f"corr_{f}" for f in R.WEATHER_FEATURES]),
+        "correlations_pairwise": glob.select(
+            *[F.col(f"pair_{f}").alias(f"corr_{f}") for f in R.WEATHER_FEATURES]
+        ),
     }
 
 
@@ -77,8 +139,9 @@ def run_sensor_exploration(spark: SparkSession, data_dir: str, dst: str) -> Data
 
     Returns one row per section with its row count, read from what was written.
     """
+    sections = exploration_sections(spark, data_dir, f"{dst}/_work")
     summary = None
-    for name, section in exploration_sections(spark, data_dir).items():
+    for name, section in sections.items():
         path = f"{dst}/{name}"
         section.write.mode("errorifexists").parquet(path)
         row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -87,3 +87,26 @@ def test_load_shape_from_csv(spark, sf0001, tmp_path):
 def test_sensor_exploration_job(spark, sf0001):
     got = {r.section: r.n_rows for r in J.sensor_exploration_job(spark, sf0001).collect()}
     assert got["schema"] == 16 and got["preview"] == 5 and got["by_season"] >= 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_profile_sections_equal_the_queries(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    sections = J.exploration_sections(spark, data_dir, str(tmp_path / "work"))
+    same = {
+        "missing_counts": R.readings_missing_counts,
+        "pm25_summary": R.pm25_summary,
+        "by_year_month": R.pm25_by_year_month,
+        "by_month": R.pm25_by_month,
+        "by_season": R.pm25_by_season,
+        "by_hour": R.pm25_by_hour,
+        "by_wind": R.pm25_by_wind,
+        "correlations": R.pm25_correlations,
+        "correlations_pairwise": R.pm25_correlations_pairwise,
+    }
+    for name, query in same.items():
+        got = [tuple(r) for r in sections[name].collect()]
+        want = [tuple(r) for r in query(spark, data_dir).collect()]
+        assert_same_rows(got, want, ordered=name not in ("by_month", "by_wind"), rel=1e-9)
+    approx = sections["quantiles_approx"].first()
+    assert approx.p50 <= approx.p90 <= approx.p99

@@ -23,6 +23,7 @@ from tablelens.functions.calendar import (
 from tablelens.operators.quantiles import approx_quantiles, exact_quantiles
 from tablelens.operators.statistics import correlations, fit_linear_model
 from tablelens.scratch import new_scratch_dir
+from tablelens.sources.catalog import new_database, save_table
 from tablelens.sources.feeds import AIR_READINGS_SCHEMA, MEASUREMENT_COLUMNS, read_table, table_path
 from tablelens.sources.files import csv_scan, csv_sink, dataset_copy
 
@@ -397,19 +398,19 @@ def split_by_time_validity(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def quarantine_readings(df: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to ``clean_path`` and invalid ones, with a reason, to
-    ``quarantine_path``. Together they hold exactly the input rows."""
+def quarantine_readings(df: DataFrame, clean_table: str, quarantine_table: str) -> None:
+    """Save valid rows to ``clean_table`` and invalid ones, with a reason, to
+    ``quarantine_table``. Together they hold exactly the input rows."""
     clean, bad = split_by_time_validity(df)
-    clean.write.mode("errorifexists").parquet(clean_path)
-    bad.write.mode("errorifexists").parquet(quarantine_path)
+    save_table(clean, clean_table)
+    save_table(bad, quarantine_table)
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined readings (invalid reading time) with row_no, station and reason."""
-    out = new_scratch_dir(spark, "readings_quarantine")
-    quarantine_readings(readings(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("row_no", "station", "reason")
+    db = new_database(spark, "readings_checked")
+    quarantine_readings(readings(spark, data_dir), f"{db}.readings_clean", f"{db}.readings_quarantine")
+    return spark.table(f"{db}.readings_quarantine").select("row_no", "station", "reason")
 
 
 READINGS_QUARANTINE_SQL = """
@@ -425,10 +426,10 @@ WHERE reason IS NOT NULL
 
 
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with re-sent copies removed, written as a table and read back."""
-    out = new_scratch_dir(spark, "readings_dedup")
-    distinct_readings(readings(spark, data_dir)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    """The feed with re-sent copies removed, saved as a table and read back."""
+    table = f"{new_database(spark, 'readings_once')}.readings"
+    save_table(distinct_readings(readings(spark, data_dir)), table)
+    return spark.table(table)
 
 
 READINGS_DEDUP_SQL = "SELECT DISTINCT ON (row_no) * FROM air_readings"

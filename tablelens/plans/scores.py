@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from tablelens.functions.parsing import is_strict_int, strict_int
 from tablelens.operators.topk import top_groups_by_mean
 from tablelens.scratch import new_scratch_dir, unique_name
-from tablelens.sources.catalog import append_rows, create_database, create_table, replace_partitions, stage
+from tablelens.sources.catalog import (
+    append_rows,
+    create_database,
+    create_table,
+    new_database,
+    replace_partitions,
+    save_table,
+    stage,
+)
 from tablelens.sources.feeds import read_table
 from tablelens.sources.files import delimited_field, delimited_fields
 
@@ -115,15 +123,15 @@ def reject_reason() -> F.Column:
 def score_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the counted deliveries that do not parse cleanly, with a reason.
 
-    The rejects are written to a quarantine table; the result reads it back.
+    The rejects are saved to a quarantine table; the result reads it back.
     """
     lines = latest_deliveries(score_files(spark, data_dir))
     rejects = lines.select("file_name", "line_no", reject_reason().alias("reason"), "line").where(
         F.col("reason").isNotNull()
     )
-    out = new_scratch_dir(spark, "score_rejects")
-    rejects.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    table = f"{new_database(spark, 'score_checks')}.score_rejects"
+    save_table(rejects, table)
+    return spark.table(table)
 
 
 SCORE_PARSE_REJECTS_SQL = f"""

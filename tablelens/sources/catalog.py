@@ -141,6 +141,20 @@ def _sql_literal(v) -> str:
     return str(v)
 
 
+def save_table(df: DataFrame, table: str) -> None:
+    """Save ``df`` as a new Parquet catalog table; fail if the table exists."""
+    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+
+
+def new_database(spark: SparkSession, label: str) -> str:
+    """Create a uniquely named database under the checkpoint folder; return its name."""
+    from tablelens.scratch import new_scratch_dir, unique_name
+
+    db = unique_name(label)
+    create_database(spark, db, location=new_scratch_dir(spark, f"{label}_db"))
+    return db
+
+
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` as Parquet at ``path`` and read it back, cutting lineage."""
     df.write.mode("errorifexists").parquet(path)

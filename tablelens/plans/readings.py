@@ -10,7 +10,7 @@ city or station never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.calendar import (
@@ -233,6 +233,50 @@ FROM valid WHERE ts IS NOT NULL GROUP BY station
 """
 
 
+def station_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gap in a station's hourly series: first and last missing hour, and length.
+
+    Valid reading hours are reduced to distinct (station, hour) pairs first, so a
+    station's window holds at most one row per hour of its time span, however many
+    rows or copies it has. The missing hours of a station add up to its
+    ``hours_missing`` in :func:`station_gap_report`.
+    """
+    df = readings(spark, data_dir)
+    hours = (
+        df.select(
+            "station",
+            hour_index(date_from_parts("year", "month", "day"), "hour").alias("h"),
+            timestamp_from_parts("year", "month", "day", "hour").alias("ts"),
+        )
+        .where(F.col("ts").isNotNull())
+        .select("station", "h", "ts")
+        .distinct()
+    )
+    prev = Window.partitionBy("station").orderBy("h")
+    gaps = hours.select(
+        "station", "ts", F.col("h"), F.lag("h").over(prev).alias("_prev_h"), F.lag("ts").over(prev).alias("_prev_ts")
+    ).where(F.col("h") - F.col("_prev_h") > 1)
+    return gaps.select(
+        "station",
+        F.timestamp_add("HOUR", F.lit(1), F.col("_prev_ts")).alias("gap_start"),
+        F.timestamp_add("HOUR", F.lit(-1), F.col("ts")).alias("gap_end"),
+        (F.col("h") - F.col("_prev_h") - 1).alias("missing_hours"),
+    )
+
+
+STATION_GAP_RANGES_SQL = """
+WITH v AS (
+  SELECT DISTINCT station, TRY_CAST(printf('%04d-%02d-%02d %02d:00:00', year, month, day, hour) AS TIMESTAMP) AS ts
+  FROM air_readings
+  WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31 AND hour BETWEEN 0 AND 23
+),
+l AS (SELECT station, ts, lag(ts) OVER (PARTITION BY station ORDER BY ts) AS prev FROM v WHERE ts IS NOT NULL)
+SELECT station, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
+       (date_diff('hour', prev, ts) - 1)::BIGINT AS missing_hours
+FROM l WHERE date_diff('hour', prev, ts) > 1
+"""
+
+
 # ---------------------------------------------------------------- profiles
 
 

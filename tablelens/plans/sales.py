@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.ranking import rank_desc
 from tablelens.scratch import new_scratch_dir
 from tablelens.sources.feeds import read_table
 
@@ -155,6 +156,32 @@ FROM m ORDER BY year, month
 """
 
 
+def sales_monthly_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, every product ranked by revenue, ties sharing a rank (NULL last).
+
+    Revenue is summed in exact decimal cents (prices carry two decimals), so equal
+    revenues tie exactly whatever the summation order. Ranking runs on the
+    per-month aggregate through the histogram-based rank operator.
+    """
+    cents = F.col("quantity").cast("decimal(12,0)") * F.col("price").cast("decimal(14,2)")
+    monthly = sales(spark, data_dir).groupBy("year", "month", "product_name").agg(F.sum(cents).alias("_rev"))
+    ranked = rank_desc(monthly, "_rev", ["year", "month"], out="revenue_rank")
+    return ranked.select(
+        "year", "month", "product_name", F.col("_rev").cast("double").alias("revenue"), "revenue_rank"
+    )
+
+
+SALES_MONTHLY_PRODUCT_RANK_SQL = """
+WITH m AS (
+  SELECT year, month, product_name, sum(quantity::DECIMAL(12,0) * price::DECIMAL(14,2)) AS rev
+  FROM product_sales GROUP BY year, month, product_name
+)
+SELECT year, month, product_name, rev::DOUBLE AS revenue,
+       rank() OVER (PARTITION BY year, month ORDER BY rev DESC NULLS LAST)::INT AS revenue_rank
+FROM m
+"""
+
+
 # ---------------------------------------------------------------- partitioned table
 
 

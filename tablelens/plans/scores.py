@@ -11,7 +11,7 @@ in INT, strings kept exactly (spaces and a trailing carriage return included).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.parsing import is_strict_int, strict_int
@@ -104,6 +104,26 @@ SELECT student_id, student_name, course_name, score, exam_date, day FROM p
 """
 
 
+def score_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of every score file with its line count and whether it counts.
+
+    A delivery counts when it is the file's newest; the newest is found with a
+    window over the deliveries of one file, which are few.
+    """
+    per_delivery = score_files(spark, data_dir).groupBy("file_name", "loaded_at", "day").agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+    newest = F.max("loaded_at").over(Window.partitionBy("file_name"))
+    return per_delivery.withColumn("is_current", F.col("loaded_at") == newest)
+
+
+SCORE_DELIVERY_HISTORY_SQL = """
+SELECT file_name, loaded_at, day, count(*) AS n_lines,
+       loaded_at = max(loaded_at) OVER (PARTITION BY file_name) AS is_current
+FROM score_files GROUP BY file_name, loaded_at, day
+"""
+
+
 # ---------------------------------------------------------------- rejects
 
 

@@ -140,3 +140,14 @@ def test_model_predictions_follow_coefficients(spark, sf001):
         want = coef["intercept"] + sum(coef[f] * getattr(r, f) for f in R.WEATHER_FEATURES)
         assert abs(r.predicted - want) <= 1e-6 * max(1.0, abs(want))
         assert abs(r.residual - (r.pm25 - r.predicted)) <= 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_gap_ranges(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    oracle(R.station_gap_ranges(spark, data_dir), data_dir, R.STATION_GAP_RANGES_SQL)
+    totals = {}
+    for r in R.station_gap_ranges(spark, data_dir).collect():
+        totals[r.station] = totals.get(r.station, 0) + r.missing_hours
+    for r in R.station_gap_report(spark, data_dir).collect():
+        assert totals.get(r.station, 0) == r.hours_missing

@@ -47,3 +47,9 @@ def test_partition_filters_prune_folders(spark, sf001, tmp_path):
 def test_single_file_filter_is_pushed_down(spark, sf001):
     plan = P.sales_one_month(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(year), IsNotNull(month), EqualTo(year,2023), EqualTo(month,1)]" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_monthly_product_rank(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    oracle(P.sales_monthly_product_rank(spark, data_dir), data_dir, P.SALES_MONTHLY_PRODUCT_RANK_SQL)

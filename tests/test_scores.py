@@ -96,3 +96,9 @@ def test_half_up_rounding(spark):
     assert got == [80.13, -80.13, 0.67, None, 0.0]
     one = [r.v for r in df.select(mean_rounded_half_up(F.col("s"), F.col("n"), 1).alias("v")).collect()]
     assert one == [80.1, -80.1, 0.7, None, 0.0]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_delivery_history(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    oracle(C.score_delivery_history(spark, data_dir), data_dir, C.SCORE_DELIVERY_HISTORY_SQL)

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.scratch import scratch_root
+
 DEFAULT_BUCKETS = 512
 
 # Up to this many (group, value) keys, a plain window over the keys is used: one
@@ -80,8 +82,14 @@ def prefix_sums(
 
     ``df`` must hold at most one row per (group, order value), as a histogram does,
     and no NULL order values. Group columns may be NULL; NULL is a group.
+
+    The histogram is checkpointed to the session's (shared) checkpoint folder
+    first, so measuring it and using it read that small table instead of
+    recomputing it from the data twice.
     """
     parts = list(partition_cols)
+    scratch_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n_keys, bounds = key_stats(df, order_col, buckets)
     if n_keys <= small_keys:
         # Few keys in all (measured above): one window per group is cheap and bounded.

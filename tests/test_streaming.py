@@ -122,3 +122,46 @@ def test_empty_source_gives_empty_results(spark, tmp_path):
     assert S.hourly_city_means_stream(spark, str(source), str(tmp_path / "w2")).count() == 0
     assert S.word_count_stream(spark, str(source), str(tmp_path / "w3")).count() == 0
     assert S.score_loads_stream(spark, str(source), str(tmp_path / "w4")).count() == 0
+
+
+def _forget_last_commit(work):
+    """Drop the newest entry of the stream's commit log, as a crash right after the
+    sink write (and before the commit) leaves it; the batch then runs again."""
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # the entry and the local file system's checksum
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+def test_rerun_batch_after_crash_is_idempotent(spark, sf0001, tmp_path):
+    lines = T.text_lines(spark, sf0001)
+    source = str(tmp_path / "lines")
+    write_arrivals(lines, ["file_name", "line_no"], source, 3)
+    work = str(tmp_path / "words")
+    before = {r.word: r.n for r in S.word_count_stream(spark, source, work).collect()}
+    _forget_last_commit(work)
+    after = {r.word: r.n for r in S.word_count_stream(spark, source, work).collect()}
+    assert after == before == {r.word: r.n for r in T.word_frequencies(spark, sf0001).collect()}
+
+    deliveries = C.score_files(spark, sf0001)
+    source = str(tmp_path / "scores_src")
+    write_arrivals(deliveries, ["loaded_at", "file_name", "line_no"], source, 3)
+    work = str(tmp_path / "scores")
+    first = sorted((tuple(r) for r in S.score_loads_stream(spark, source, work).collect()), key=repr)
+    _forget_last_commit(work)
+    again = sorted((tuple(r) for r in S.score_loads_stream(spark, source, work).collect()), key=repr)
+    want = sorted((tuple(r) for r in C.score_partition_load_job(spark, sf0001).collect()), key=repr)
+    assert first == again == want
+
+
+def test_stateful_rerun_after_crash(spark, sf0001, tmp_path):
+    feed = R.readings(spark, sf0001)
+    source = str(tmp_path / "feed")
+    write_arrivals(feed, ["received_at", "row_no"], source, 3)
+    work = str(tmp_path / "hourly")
+    S.hourly_city_means_stream(spark, source, work).count()
+    _forget_last_commit(work)
+    got = S.hourly_city_means_stream(spark, source, work).select("city", "ts", "avg_pm25", "n")
+    assert_same_rows([tuple(r) for r in got.collect()], _hourly_brute_force(feed.collect()))

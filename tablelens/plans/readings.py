@@ -277,6 +277,37 @@ FROM l WHERE date_diff('hour', prev, ts) > 1
 """
 
 
+def station_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and real calendar date: distinct valid hours present and their
+    share of the day's 24, to flag days unfit for daily means.
+
+    Copies and repeated hours count once; a row with a valid date but an invalid
+    hour keeps the day listed without adding an hour.
+    """
+    df = readings(spark, data_dir)
+    dated = df.select(
+        "station",
+        date_from_parts("year", "month", "day").alias("date"),
+        F.when(F.col("hour").between(0, 23), F.col("hour")).alias("h"),
+    ).where(F.col("date").isNotNull())
+    return (
+        dated.groupBy("station", "date")
+        .agg(F.count_distinct("h").alias("hours_present"))
+        .withColumn("completeness", F.col("hours_present") / F.lit(24.0))
+    )
+
+
+STATION_DAILY_COMPLETENESS_SQL = """
+WITH dated AS (
+  SELECT station, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date,
+         CASE WHEN hour BETWEEN 0 AND 23 THEN hour END AS h
+  FROM air_readings WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31
+)
+SELECT station, date, count(DISTINCT h) AS hours_present, count(DISTINCT h) / 24.0 AS completeness
+FROM dated WHERE date IS NOT NULL GROUP BY station, date
+"""
+
+
 # ---------------------------------------------------------------- profiles
 
 

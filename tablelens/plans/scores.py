@@ -301,6 +301,23 @@ FROM loaded GROUP BY course_name
 """
 
 
+def score_bands(df: DataFrame, width: int = 10) -> DataFrame:
+    """Per course: score counts in bands ``[b, b + width)``; NULL band for absent scores."""
+    band = (F.floor(F.col("score") / F.lit(width)) * F.lit(width)).cast("int")
+    return df.groupBy("course_name", band.alias("band")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def course_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score counts per course in bands of ten points over the loaded score table."""
+    return score_bands(score_table_rows(spark, load_all_scores(spark, data_dir)))
+
+
+COURSE_SCORE_DISTRIBUTION_SQL = f"""
+WITH loaded AS ({LOADED_SCORES_SQL})
+SELECT course_name, (floor(score / 10) * 10)::INT AS band, count(*) AS n FROM loaded GROUP BY ALL
+"""
+
+
 def top_by_average(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (student_id, student_name) groups with the highest rounded mean score."""
     return top_groups_by_mean(df, ["student_id", "student_name"], "score", k=k, digits=2, out="avg_score")

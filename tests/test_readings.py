@@ -151,3 +151,9 @@ def test_gap_ranges(spark, oracle, request, folder):
         totals[r.station] = totals.get(r.station, 0) + r.missing_hours
     for r in R.station_gap_report(spark, data_dir).collect():
         assert totals.get(r.station, 0) == r.hours_missing
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_daily_completeness(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    oracle(R.station_daily_completeness(spark, data_dir), data_dir, R.STATION_DAILY_COMPLETENESS_SQL)

@@ -102,3 +102,9 @@ def test_half_up_rounding(spark):
 def test_delivery_history(spark, oracle, request, folder):
     data_dir = request.getfixturevalue(folder)
     oracle(C.score_delivery_history(spark, data_dir), data_dir, C.SCORE_DELIVERY_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_score_distribution(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    oracle(C.course_score_distribution(spark, data_dir), data_dir, C.COURSE_SCORE_DISTRIBUTION_SQL)

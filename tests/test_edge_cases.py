@@ -24,6 +24,7 @@ def tables(spark, tmp_path):
 
 
 def _reading(row_no, month, pm25, temp=1.0, year=2023, day=1, hour=0, city="A"):
+    """A made-up reading row with the feed's columns."""
     received = dt.datetime(2023, 6, 1)
     return (row_no, "ST000001", city, year, month, day, hour, pm25, 0, temp, 1000.0, "NW", 1.0, 0, 0, received)
 
@@ -59,6 +60,8 @@ def test_nan_stays_a_value(spark, tables):
 
 
 def test_single_row_groups_and_ties(spark, tables):
+    # Made-up staff rows: a one-person department, tied maxima, a NULL department
+    # and a department whose only salary is NULL.
     rows = [
         (1, "a", "Solo", 5000.0, None),
         (2, "b", "Two", 9000.0, None),

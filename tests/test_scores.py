@@ -67,6 +67,8 @@ def test_reload_replaces_only_the_redelivered_file(spark, tmp_path):
     table = f"{db}.scores"
     C.create_score_table(spark, table)
     t1, t2, t3 = dt.datetime(2025, 3, 3, 17), dt.datetime(2025, 3, 4, 9), dt.datetime(2025, 3, 5, 9)
+    # Made-up deliveries: two files on one day, one on the next, then a corrected
+    # re-delivery, a stale one and a new file.
     first = _deliveries(spark, [
         ("a/score_20250303.txt", "2025-03-03", t1, 1, "1,x,m,50,2025-03-03"),
         ("a/score_20250303.txt", "2025-03-03", t1, 2, "2,y,m,60,2025-03-03"),

@@ -19,6 +19,7 @@ def test_delimited_scan_rules(spark, tmp_path):
 
 
 def test_default_separator(spark, tmp_path):
+    # Made-up rows separated by the default Ctrl-A delimiter.
     path = tmp_path / "t.txt"
     path.write_text("1\x01Ann\x01Sales\n2\x01Bo\x01\n")
     got = [tuple(r) for r in delimited_scan(spark, str(path), "id INT, name STRING, department STRING").collect()]
@@ -30,6 +31,7 @@ def test_partition_load_replaces_only_its_partition(spark, tmp_path):
     catalog.create_database(spark, db, location=str(tmp_path / "db"))
     table = f"{db}.scores"
     catalog.create_table(spark, table, "sid INT, name STRING, score INT, day STRING", partition_by=["day"])
+    # Made-up daily score files, one of them empty.
     f1, f2, empty = tmp_path / "d1.txt", tmp_path / "d2.txt", tmp_path / "empty.txt"
     f1.write_text("1,a,90\n2,b,80\n")
     f2.write_text("3,c,70\n")

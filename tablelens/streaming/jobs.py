@@ -181,8 +181,14 @@ def score_loads_stream(
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        # The load reads the batch more than once; keep it for the batch's duration
+        # (its size is bounded by max_files_per_trigger).
         staging = f"{work}/staging/batch_{batch_id}_{uuid.uuid4().hex[:8]}"
-        load_score_deliveries(batch.sparkSession, table, batch, staging)
+        batch.persist()
+        try:
+            load_score_deliveries(batch.sparkSession, table, batch, staging)
+        finally:
+            batch.unpersist()
 
     deliveries = _source(spark, source, SCORE_FILES_SCHEMA, max_files_per_trigger)
     _run(deliveries.writeStream.foreachBatch(load), f"{work}/checkpoint")

@@ -194,11 +194,16 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
 
     Only the newest delivery of each file counts, compared with the deliveries in
     the input and with the one already loaded, so loading an older delivery after
-    a newer one changes nothing and rerunning any load gives the same table. Only
-    the day partitions of the delivered files are rewritten. When those days
-    already hold rows, the merged rows are staged under ``staging`` first, because a
-    table cannot be overwritten by a plan that reads it. A file is assumed to
-    belong to one day (its name carries the date).
+    a newer one changes nothing and rerunning any load gives the same table.
+
+    * An empty table (no partitions in the catalog) takes a plain insert.
+    * When none of the delivered files is in the table yet, their rows are
+      appended and nothing else is touched.
+    * Otherwise only the day partitions of the delivered files are rewritten: the
+      merged rows are staged under ``staging`` first, because a table cannot be
+      overwritten by a plan that reads it.
+
+    A file is assumed to belong to one day (its name carries the date).
     """
     new_rows = _typed_rows(latest_deliveries(deliveries))
     # Catalog metadata only: an empty table needs no merge.

@@ -146,3 +146,17 @@ def test_bucketed_paths_match_windows(spark, request, folder):
         ordered = sorted(rs, key=lambda r: r.row_number)
         sal = [(-r.salary if r.salary is not None else float("inf")) for r in ordered]
         assert sal == sorted(sal)
+
+
+@pytest.mark.parametrize("small", [0, 100])
+def test_nan_orders_above_numbers(spark, small):
+    # NaN sorts above every number in Spark; ranks and totals must agree with SQL.
+    from pyspark.sql import Window
+
+    df = spark.createDataFrame(
+        [("a", float("nan")), ("a", 3.0), ("a", 1.0), ("a", None), ("b", float("nan")), ("b", float("nan"))],
+        "g STRING, v DOUBLE",
+    )
+    got = rank_desc(df, "v", ["g"], buckets=4, small_keys=small)
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -74,3 +74,17 @@ def test_constant_columns(spark):
     assert (row.label, row.at) == ("Hello", at)
     now = spark.range(1).select(*constant_columns("x")).first()
     assert now.at is not None
+
+
+def test_copy_back_gives_the_input(spark, sf0001, tmp_path):
+    import os
+
+    from tablelens.sources.files import dataset_copy
+
+    src = os.path.join(sf0001, "air_readings.parquet")
+    orc = dataset_copy(spark, src, str(tmp_path / "copy_orc"), "parquet", "orc")
+    back = dataset_copy(spark, str(tmp_path / "copy_orc"), str(tmp_path / "copy_back"), "orc", "parquet")
+    original = spark.read.parquet(src)
+    assert orc.schema == original.schema and back.schema == original.schema
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    assert back.count() == original.count()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -21,7 +22,14 @@ def scratch_root(spark: SparkSession) -> str:
     When none is set, local mode gets a fresh temporary folder; on a cluster this
     raises, because a machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkException:
+        # A Spark Connect session has no SparkContext; the server's setting applies.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at a shared folder")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

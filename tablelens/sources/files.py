@@ -7,6 +7,7 @@ documented per function; none of them deletes anything it did not write.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, StructType
@@ -149,7 +150,15 @@ def _regex_quote(sep: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """True when ``path`` exists on its file system (local, HDFS, object store).
+
+    Creating a file-source DataFrame lists the path without reading data and
+    fails with ``PATH_NOT_FOUND`` when it is missing.
+    """
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

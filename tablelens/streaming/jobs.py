@@ -96,6 +96,7 @@ def hourly_city_means_stream(
     work: str,
     lateness_hours: int = 48,
     max_files_per_trigger: int = 1,
+    order_tolerance_hours: int = 0,
 ) -> DataFrame:
     """Hourly PM2.5 mean and distinct-reading count per city, from a feed arriving
     in ``received_at`` order.
@@ -105,6 +106,10 @@ def hourly_city_means_stream(
     watermark trails the newest hour seen by the same delay, so the state of an
     hour (its de-duplication keys and running sums) is dropped once no row can
     still count for it. Copies sharing ``row_no`` count once.
+
+    ``order_tolerance_hours`` keeps state that much longer, for sources whose files
+    can arrive out of ``received_at`` order by up to that many hours; the lateness
+    rule itself does not change.
     """
     readings = _source(spark, source, AIR_READINGS_SCHEMA, max_files_per_trigger)
     ts = timestamp_from_parts("year", "month", "day", "hour")
@@ -115,7 +120,7 @@ def hourly_city_means_stream(
     counted = (
         readings.select("row_no", "city", "pm25", "received_at", ts.alias("ts"), event_at.alias("event_at"))
         .where(F.col("ts").isNotNull() & (F.col("received_at") <= F.col("ts") + lateness))
-        .withWatermark("event_at", f"{lateness_hours} hours")
+        .withWatermark("event_at", f"{lateness_hours + order_tolerance_hours} hours")
         .dropDuplicates(["row_no", "event_at"])
     )
     agg = counted.groupBy("city", "event_at", "ts").agg(

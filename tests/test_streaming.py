@@ -165,3 +165,25 @@ def test_stateful_rerun_after_crash(spark, sf0001, tmp_path):
     _forget_last_commit(work)
     got = S.hourly_city_means_stream(spark, source, work).select("city", "ts", "avg_pm25", "n")
     assert_same_rows([tuple(r) for r in got.collect()], _hourly_brute_force(feed.collect()))
+
+
+def test_hourly_tolerates_out_of_order_files(spark, sf0001, tmp_path):
+    # Files handed over newest first: with enough tolerance nothing valid is lost.
+    feed = R.readings(spark, sf0001)
+    staged = str(tmp_path / "staged")
+    write_arrivals(feed, ["received_at", "row_no"], staged, 3)
+    files = sorted(
+        (f for f in os.listdir(staged) if f.endswith(".parquet")),
+        key=lambda f: os.path.getmtime(os.path.join(staged, f)),
+    )
+    source = tmp_path / "source"
+    source.mkdir()
+    work = str(tmp_path / "work")
+    for name in reversed(files):
+        os.link(os.path.join(staged, name), source / name)
+        S.hourly_city_means_stream(spark, str(source), work, order_tolerance_hours=24 * 365 * 10).count()
+    got = S.hourly_city_means_stream(spark, str(source), work, order_tolerance_hours=24 * 365 * 10)
+    assert_same_rows(
+        [tuple(r) for r in got.select("city", "ts", "avg_pm25", "n").collect()],
+        _hourly_brute_force(feed.collect()),
+    )

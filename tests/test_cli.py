@@ -44,3 +44,21 @@ def test_word_count_cli(lines_file, tmp_path):
 def test_missing_input_exits_non_zero(tmp_path):
     res = _run("word-count", str(tmp_path / "nope.txt"), str(tmp_path / "out"))
     assert res.returncode == 2
+
+
+def test_seasonal_report_cli(spark, sf0001, tmp_path):
+    from tablelens.plans import readings as R
+    from tablelens.sources.feeds import AIR_READINGS_SCHEMA
+
+    src = str(tmp_path / "feed_csv")
+    R.csv_round_trip(spark, R.readings(spark, sf0001), src, AIR_READINGS_SCHEMA)
+    out = str(tmp_path / "report")
+    res = _run("seasonal-report", src, out, "--format", "csv")
+    assert res.returncode == 0, res.stderr
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "season,avg_pm25,n" and 2 <= len(lines) <= 5
+    seasons = [line.split(",")[0] for line in lines[1:]]
+    assert seasons == [r.season for r in R.pm25_by_season(spark, sf0001).collect()]

@@ -160,3 +160,12 @@ def test_nan_orders_above_numbers(spark, small):
     got = rank_desc(df, "v", ["g"], buckets=4, small_keys=small)
     want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hire_dates_default_to_today(spark, sf0001):
+    import datetime as dt
+
+    rows = S.staff_hire_dates(spark, sf0001, as_of=None).where(F.col("hire_date").isNotNull()).limit(20).collect()
+    today = spark.range(1).select(F.current_date().alias("d")).first().d
+    assert rows and all(r.days_since_hire == (today - r.hire_date).days for r in rows)
+    assert isinstance(today, dt.date)

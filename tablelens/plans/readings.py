@@ -308,6 +308,71 @@ FROM dated WHERE date IS NOT NULL GROUP BY station, date
 """
 
 
+def station_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar month, the reading with the highest PM2.5 and its
+    weather; ties go to the earliest hour, then the lowest row number.
+
+    Written as ``max`` over a struct whose leading fields are the ranking key, so
+    it is an ordinary aggregation with map-side partial results: no window, and a
+    station holding many rows adds one partial row per task.
+    """
+    df = readings(spark, data_dir)
+    hidx = hour_index(date_from_parts("year", "month", "day"), "hour")
+    valid = df.select(
+        "station",
+        "year",
+        "month",
+        "row_no",
+        "pm25",
+        "temp",
+        "dewp",
+        "pres",
+        "iws",
+        "cbwd",
+        timestamp_from_parts("year", "month", "day", "hour").alias("ts"),
+        hidx.alias("_h"),
+    ).where(F.col("ts").isNotNull() & F.col("pm25").isNotNull())
+    best = F.max(
+        F.struct(
+            F.col("pm25").alias("pm25"),
+            (-F.col("_h")).alias("_neg_h"),
+            (-F.col("row_no")).alias("_neg_row"),
+            "ts",
+            "temp",
+            "dewp",
+            "pres",
+            "iws",
+            "cbwd",
+        )
+    ).alias("_best")
+    return valid.groupBy("station", "year", "month").agg(best).select(
+        "station",
+        "year",
+        "month",
+        F.col("_best.ts").alias("ts"),
+        F.col("_best.pm25").alias("pm25"),
+        F.col("_best.temp").alias("temp"),
+        F.col("_best.dewp").alias("dewp"),
+        F.col("_best.pres").alias("pres"),
+        F.col("_best.iws").alias("iws"),
+        F.col("_best.cbwd").alias("cbwd"),
+    )
+
+
+STATION_MONTHLY_EXTREMES_SQL = """
+WITH v AS (
+  SELECT *, TRY_CAST(printf('%04d-%02d-%02d %02d:00:00', year, month, day, hour) AS TIMESTAMP) AS ts
+  FROM air_readings
+  WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31 AND hour BETWEEN 0 AND 23
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY station, year, month ORDER BY pm25 DESC, ts ASC, row_no ASC) AS k
+  FROM v WHERE ts IS NOT NULL AND pm25 IS NOT NULL
+)
+SELECT station, year, month, ts, pm25, temp, dewp, pres, iws, cbwd FROM r WHERE k = 1
+"""
+
+
 # ---------------------------------------------------------------- profiles
 
 

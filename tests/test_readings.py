@@ -157,3 +157,9 @@ def test_gap_ranges(spark, oracle, request, folder):
 def test_daily_completeness(spark, oracle, request, folder):
     data_dir = request.getfixturevalue(folder)
     oracle(R.station_daily_completeness(spark, data_dir), data_dir, R.STATION_DAILY_COMPLETENESS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_monthly_extremes(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    oracle(R.station_monthly_extremes(spark, data_dir), data_dir, R.STATION_MONTHLY_EXTREMES_SQL)

@@ -217,6 +217,41 @@ WHERE salary = (SELECT max(salary) FROM staff t WHERE t.department = s.departmen
 """
 
 
+def normalized_name(c: Column) -> Column:
+    """A department name compared loosely: surrounding spaces trimmed, lower case."""
+    return F.lower(F.trim(c))
+
+
+def staff_department_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows whose department matches no department exactly, but does once
+    spaces are trimmed and case is folded, with the name it should have.
+
+    The exact misses come from an anti join; the repair from a join on the
+    normalised name against the distinct department names (a small side that
+    Spark broadcasts when its measured size allows).
+    """
+    s, d = staff(spark, data_dir), depts(spark, data_dir)
+    names = d.select("dept_name").distinct()
+    missed = s.where(F.col("department").isNotNull()).join(
+        names, s["department"] == names["dept_name"], "left_anti"
+    )
+    fixes = names.select(F.col("dept_name").alias("suggested_department"), normalized_name(F.col("dept_name")).alias("_k"))
+    return missed.join(fixes, normalized_name(missed["department"]) == fixes["_k"], "inner").select(
+        "id", "name", "department", "suggested_department"
+    )
+
+
+STAFF_DEPARTMENT_MISMATCHES_SQL = """
+WITH names AS (SELECT DISTINCT dept_name FROM depts),
+missed AS (
+  SELECT s.* FROM staff s WHERE s.department IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM names n WHERE n.dept_name = s.department)
+)
+SELECT m.id, m.name, m.department, n.dept_name AS suggested_department
+FROM missed m JOIN names n ON lower(trim(m.department)) = lower(trim(n.dept_name))
+"""
+
+
 # ---------------------------------------------------------------- ranks and running totals
 
 

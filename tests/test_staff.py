@@ -169,3 +169,10 @@ def test_hire_dates_default_to_today(spark, sf0001):
     today = spark.range(1).select(F.current_date().alias("d")).first().d
     assert rows and all(r.days_since_hire == (today - r.hire_date).days for r in rows)
     assert isinstance(today, dt.date)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_department_mismatches(spark, oracle, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = oracle(S.staff_department_mismatches(spark, data_dir), data_dir, S.STAFF_DEPARTMENT_MISMATCHES_SQL)
+    assert all(r[2] != r[3] and r[2].strip().lower() == r[3].strip().lower() for r in rows)

@@ -2,8 +2,11 @@
 
 Encoding works through an agenda of candidate merges, best score first and leftmost of
 equals. With dropout, a candidate is skipped when a hash keyed by seed, variation, word and
-place says so. The same text then has several segmentations, each made of valid merges,
-each repeatable, and each decoding to the exact text.
+the place where its halves meet says so. The same text then has several segmentations, each
+made of valid merges, each repeatable, and each decoding to the exact text.
+
+A skipped place stays a border however its neighbours grow. What lies between two borders
+is therefore merged by itself, and workers remember such fragments across words.
 
 A document's variation comes from its id. All documents share ``VARIATIONS`` of them, so a
 worker can remember the words that it has segmented.
@@ -14,7 +17,7 @@ from __future__ import annotations
 import functools
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,7 +37,6 @@ SEED = 17
 MEMORY_WORDS = 1_000_000
 #: Spaces lead the word after them, and no piece holds a line break.
 _WORD = re.compile(r" *[^ \n]+| +|\n")
-_MASK = (1 << 64) - 1
 
 
 class SubwordEncoder:
@@ -57,12 +59,21 @@ class SubwordEncoder:
                 self.ids[piece.replace(SPACE, " ")] = i
                 self.ranks[piece.replace(SPACE, " ")] = -model.get_score(i)
                 self.content.append(piece.replace(SPACE, " ").encode())
-        self.limit = int(dropout * (1 << 64))
+        self.limit = round(dropout * 256)
         self.seed = seed
         self.known: list[dict[str, list[int]]] = [{} for _ in range(VARIATIONS)]
-
-    def _segment(self, word: str, variation: int) -> list[int]:
-        """Ids of one word."""
+        self.fragments: dict[str, list[int]] = {}
+
+    def skipped_places(self, word: str, variation: int) -> list[int]:
+        """Places in a word where candidate merges are skipped."""
+        data, key = word.encode(), self.seed * VARIATIONS + variation
+        draws = xxhash.xxh3_128_digest(data, key)
+        while len(draws) < len(word) - 1:
+            draws += xxhash.xxh3_128_digest(data, key + (len(draws) << 32))
+        return [k for k, draw in enumerate(draws[: len(word) - 1], 1) if draw < self.limit]
+
+    def merge(self, word: str, skipped: Container[int] = ()) -> list[int]:
+        """Ids of a word after all merges but those across ``skipped`` places."""
         ranks, symbols, n = self.ranks, list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = []
@@ -71,16 +82,13 @@ class SubwordEncoder:
             if pair in ranks:
                 agenda.append((ranks[pair], i, pair))
         heapq.heapify(agenda)
-        key = xxhash.xxh64_intdigest(word, self.seed * VARIATIONS + variation) if self.limit else 0
         while agenda:
             _, i, pair = heapq.heappop(agenda)
             j = after[i]
             if not symbols[i] or j >= n or len(symbols[i]) + len(symbols[j]) != len(pair):
                 continue  # one side has been merged since
-            if self.limit:
-                mixed = ((key ^ (i << 32 | j << 16 | len(pair))) * 0x9E3779B97F4A7C15) & _MASK
-                if ((mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9) & _MASK < self.limit:
-                    continue
+            if j in skipped:
+                continue
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
             if k < n:
@@ -101,6 +109,24 @@ class SubwordEncoder:
                 out += [self.byte_ids[b] for b in symbol.encode()]
         return out
 
+    def _fragment(self, part: str) -> list[int]:
+        ids = self.fragments.get(part)
+        if ids is None:
+            ids = self.merge(part)
+            if len(part) < 64:
+                self.fragments[part] = ids
+        return ids
+
+    def _segment(self, word: str, variation: int) -> list[int]:
+        """Ids of one word, put together from what lies between its skipped places."""
+        skipped = self.skipped_places(word, variation) if self.limit else []
+        if not skipped:
+            return self._fragment(word)
+        out = []
+        for a, b in zip([0, *skipped], [*skipped, len(word)]):
+            out += self._fragment(word[a:b])
+        return out
+
     def encode(self, text: str | None, variation: int = 0) -> list[int]:
         """Ids of a text; a null text is an empty one, and an empty text has none."""
         if not text:
@@ -108,6 +134,8 @@ class SubwordEncoder:
         known, out = self.known[variation], []
         if len(known) > MEMORY_WORDS // VARIATIONS:
             known.clear()
+        if len(self.fragments) > MEMORY_WORDS:
+            self.fragments.clear()
         for word in _WORD.findall(" " + text):
             ids = known.get(word)
             if ids is None:

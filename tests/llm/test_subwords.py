@@ -37,6 +37,13 @@ def test_dropout_varies_repeats_and_decodes():
         assert one.decode(one.encode(t, 1)) == t
 
 
+def test_fragments_merge_like_whole_words_with_skipped_places():
+    encoder = SubwordEncoder(vocabulary_path(MODEL), dropout=0.3)
+    for word in {" " + w for t in texts() for w in t.split()}:
+        for variation in range(VARIATIONS):
+            assert encoder._segment(word, variation) == encoder.merge(word, encoder.skipped_places(word, variation))
+
+
 def test_rows(spark, sf0001):
     rows = [(1, None), (2, ""), (3, "same text"), (3, "same text"), (None, "no id"), (4, "long " * 40_000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")

@@ -126,11 +126,11 @@ _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema, text_at: int, masked: bool) -> Iterator[pa.RecordBatch]:
     names = ("kind", "start", "end", "score")
     for batch in batches:
-        texts = batch.column(text_at).to_pylist()
-        spans = [find_spans(t) for t in texts]
+        texts = batch.column(text_at)
+        spans = [find_spans(t.as_py()) for t in texts]
         columns = batch.columns
         if masked:
-            columns[text_at] = pa.array([mask(t, s) for t, s in zip(texts, spans)], schema.types[text_at])
+            columns[text_at] = pa.array([mask(t.as_py(), s) for t, s in zip(texts, spans)], schema.types[text_at])
         else:
             columns[text_at] = pa.array([[dict(zip(names, s)) for s in own] for own in spans], schema.types[text_at])
         yield pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 END_ID = 1
 #: Words that a worker remembers before it starts afresh; bounds its memory.
 MEMORY_WORDS = 800_000
-#: Bytes of text encoded at once.
+#: Bytes of text handled at once, and new words given to the library at once.
 CHUNK_BYTES = 8_000_000
+CALL_WORDS = 4096
 _MARKS = ".,;:!?"
 
 
@@ -73,10 +74,9 @@ class WordEncoder:
                 others[tail] = None
             if core != word:
                 joined.append((word, core, tail))
-        if letters:
-            self._encode_words(list(letters))
-        if others:
-            self._encode_alone(list(others))
+        for new, encode in ((list(letters), self._encode_words), (list(others), self._encode_alone)):
+            for at in range(0, len(new), CALL_WORDS):
+                encode(new[at : at + CALL_WORDS])
         for word, core, tail in joined:
             self.known[word] = self.known[core] + (self.known[tail] if tail else b"")
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 #: Ends each document.
 END_ID = 1
 #: Words that a worker remembers before it starts afresh; bounds its memory.
-MEMORY_WORDS = 800_000
+MEMORY_WORDS = 500_000
 #: Bytes of text handled at once, and new words given to the library at once.
 CHUNK_BYTES = 8_000_000
 CALL_WORDS = 4096

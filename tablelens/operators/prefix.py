@@ -11,9 +11,8 @@ so each bucket is a separate window partition:
 4. cumulative sum = offset of the bucket + sum within the bucket.
 
 Equal values always fall in the same bucket, so RANGE semantics (ties share a
-total) hold. The only data brought to the driver is the key count and the list
-of bucket bounds, whose length is the ``buckets`` parameter. When the measured
-key count is small, a single window over the keys replaces the bucket steps.
+total) hold. The only data brought to the driver is the list of bucket bounds, whose
+length is the ``buckets`` parameter.
 """
 
 from __future__ import annotations
@@ -27,29 +26,18 @@ from tablelens.scratch import scratch_root
 
 DEFAULT_BUCKETS = 512
 
-# Up to this many (group, value) keys, a plain window over the keys is used: one
-# task then holds at most this many small rows.
-DEFAULT_SMALL_KEYS = 100_000
 
-
-def key_stats(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCKETS) -> tuple[int, list]:
-    """(number of rows, sorted distinct approximate quantiles splitting ``order_col``).
+def bucket_bounds(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCKETS) -> list:
+    """Sorted distinct approximate quantiles of ``order_col`` that split it into ranges.
 
     One small aggregation job; only its single row reaches the driver.
     """
     probs = [i / buckets for i in range(1, buckets)] if buckets > 1 else [0.5]
     row = df.agg(
-        F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col(order_col), probs, 10 * max(buckets, 2)).alias("b"),
     ).first()
     bounds = row["b"] if buckets > 1 else None
-    clean = sorted(set(b for b in (bounds or []) if b is not None and b == b))
-    return int(row["n"]), clean
-
-
-def bucket_bounds(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCKETS) -> list:
-    """Sorted distinct approximate quantiles of ``order_col`` that split it into ranges."""
-    return key_stats(df, order_col, buckets)[1]
+    return sorted(set(b for b in (bounds or []) if b is not None and b == b))
 
 
 def bucket_of(value: Column, bounds: Sequence) -> Column:
@@ -75,7 +63,6 @@ def prefix_sums(
     amount_cols: Sequence[str],
     partition_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
-    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """Add ``cum_<a>`` (sum of ``a`` over rows of the same group whose ``order_col``
     is at most this row's) and ``total_<a>`` (sum over the whole group).
@@ -90,17 +77,7 @@ def prefix_sums(
     parts = list(partition_cols)
     scratch_root(df.sparkSession)
     df = df.checkpoint(eager=True)
-    n_keys, bounds = key_stats(df, order_col, buckets)
-    if n_keys <= small_keys:
-        # Few keys in all (measured above): one window per group is cheap and bounded.
-        upto = Window.partitionBy(*parts).orderBy(order_col).rangeBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        whole = Window.partitionBy(*parts)
-        out = df
-        for a in amount_cols:
-            out = out.withColumn(f"cum_{a}", F.sum(a).over(upto)).withColumn(f"total_{a}", F.sum(a).over(whole))
-        return out
+    bounds = bucket_bounds(df, order_col, buckets)
     with_bucket = df.withColumn("_bucket", bucket_of(F.col(order_col), bounds))
 
     totals = with_bucket.groupBy(*parts, "_bucket").agg(

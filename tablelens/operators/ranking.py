@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.prefix import DEFAULT_BUCKETS, DEFAULT_SMALL_KEYS, prefix_sums
+from tablelens.operators.prefix import DEFAULT_BUCKETS, prefix_sums
 
 # Rows per tie slot when numbering tied rows; bounds the size of one window partition.
 DEFAULT_SLOT_ROWS = 1_000_000
@@ -29,7 +29,6 @@ def rank_keys(
     value: str,
     partition_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
-    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """One row per distinct (group, value), NULL values included, with ``_greater``
     (rows of the group with a strictly higher value; for a NULL value, every
@@ -40,7 +39,7 @@ def rank_keys(
     """
     parts = list(partition_cols)
     hist = df.where(F.col(value).isNotNull()).groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = prefix_sums(hist, value, ["_n"], parts, buckets, small_keys)
+    cum = prefix_sums(hist, value, ["_n"], parts, buckets)
     ranked = cum.select(
         *parts,
         value,
@@ -82,24 +81,23 @@ def rank_desc(
     partition_cols: Sequence[str] = (),
     out: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
-    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """SQL ``rank()`` by ``value`` descending, NULLs last: 1 + rows with a higher value.
 
     Rows with a NULL value share the rank 1 + (non-NULL rows of their group).
     """
     parts = list(partition_cols)
-    keys = rank_keys(df, value, parts, buckets, small_keys)
+    keys = rank_keys(df, value, parts, buckets)
     return attach_keys(df, keys, parts + [value], ["_greater"]).withColumn(
         out, (F.col("_greater") + 1).cast("int")
     ).drop("_greater")
 
 
 def _rank_parts(
-    df: DataFrame, value: str, partition_cols: Sequence[str], buckets: int, small_keys: int
+    df: DataFrame, value: str, partition_cols: Sequence[str], buckets: int
 ) -> DataFrame:
     parts = list(partition_cols)
-    keys = rank_keys(df, value, parts, buckets, small_keys)
+    keys = rank_keys(df, value, parts, buckets)
     return attach_keys(df, keys, parts + [value], ["_greater", "_tie_rows"])
 
 
@@ -111,7 +109,6 @@ def row_number_desc(
     out: str = "row_number",
     buckets: int = DEFAULT_BUCKETS,
     slot_rows: int = DEFAULT_SLOT_ROWS,
-    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """SQL ``row_number()`` by ``value`` descending, NULLs last.
 
@@ -121,7 +118,7 @@ def row_number_desc(
     in one task; the order among ties is therefore open, as for SQL's row_number.
     """
     parts = list(partition_cols)
-    based = _rank_parts(df, value, parts, buckets, small_keys)
+    based = _rank_parts(df, value, parts, buckets)
     n_slots = F.greatest(F.lit(1), F.ceil(F.col("_tie_rows") / F.lit(slot_rows)))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     slotted = based.withColumn("_slot", F.pmod(row_hash, n_slots))
@@ -149,7 +146,6 @@ def running_total(
     partition_cols: Sequence[str] = (),
     out: str = "running_total",
     buckets: int = DEFAULT_BUCKETS,
-    small_keys: int = DEFAULT_SMALL_KEYS,
 ) -> DataFrame:
     """Sum of ``value`` over rows of the same group whose value is at most this row's.
 
@@ -158,6 +154,6 @@ def running_total(
     """
     parts = list(partition_cols)
     hist = df.where(F.col(value).isNotNull()).groupBy(*parts, value).agg(F.sum(value).alias("_s"))
-    cum = prefix_sums(hist, value, ["_s"], parts, buckets, small_keys).select(*parts, value, F.col("cum__s").alias(out))
+    cum = prefix_sums(hist, value, ["_s"], parts, buckets).select(*parts, value, F.col("cum__s").alias(out))
     keys = _null_safe_keys(df, cum, parts) + [df[value] == cum[value]]
     return df.join(cum, on=keys, how="left").select(df["*"], cum[out])

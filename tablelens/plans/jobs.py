@@ -8,23 +8,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablelens.functions.calendar import season_label
 from tablelens.operators.statistics import correlation_columns
 from tablelens.plans import readings as R
 from tablelens.scratch import new_scratch_dir
-from tablelens.sources.feeds import AIR_READINGS_SCHEMA, MEASUREMENT_COLUMNS, table_path
-from tablelens.sources.files import csv_scan, csv_sink
+from tablelens.sources.feeds import AIR_READINGS_SCHEMA, MEASUREMENT_COLUMNS, SENSOR_CSV_COLUMNS, table_path
+from tablelens.sources.files import csv_scan, csv_sink, rename_columns
 
 SEASON_REPORT_SCHEMA = "season STRING, avg_pm25 DOUBLE, n BIGINT"
 QUANTILE_PROBS = (0.5, 0.9, 0.99)
 
 
 def read_feed(spark: SparkSession, src: str, fmt: str = "csv") -> DataFrame:
-    """The readings feed with its declared types; CSV input has a header and NA for NULL."""
-    if fmt == "csv":
-        return csv_scan(spark, src, schema=AIR_READINGS_SCHEMA, null_value="NA")
-    return spark.read.format(fmt).load(src)
+    """The readings feed with its declared types; CSV input has a header and NA for NULL.
+
+    The header may use the feed's names or those of the sensor's own export, in any order.
+    """
+    if fmt != "csv":
+        return spark.read.format(fmt).load(src)
+    types = {f.name: f.dataType for f in StructType.fromDDL(AIR_READINGS_SCHEMA)}
+    header = spark.read.option("header", True).csv(src).columns
+    fields = [StructField(n, types.get(SENSOR_CSV_COLUMNS.get(n, n), StringType())) for n in header]
+    return rename_columns(csv_scan(spark, src, schema=StructType(fields), null_value="NA"), SENSOR_CSV_COLUMNS)
+
+
+def sensor_csv_report(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Write the seasonal report of a sensor CSV file to ``dst`` and profile its measures.
+
+    One row per measure under its name in the export: missing values, values, their mean,
+    spread and exact quantiles. NaN is neither missing nor a value.
+    """
+    run_seasonal_report(spark, src, dst)
+    feed = read_feed(spark, src)
+    measures = F.array(
+        *[F.struct(F.lit(k).alias("measure"), F.col(v).cast("double").alias("x")) for k, v in SENSOR_CSV_COLUMNS.items()]
+    )
+    value = "CASE WHEN NOT isnan(x) THEN x END"
+    return (
+        feed.select(F.inline(measures))
+        .groupBy("measure")
+        .agg(
+            F.count_if(F.col("x").isNull()).alias("n_missing"),
+            *[F.expr(f"{f}({value})").alias(n) for f, n in (("count", "n_values"), ("avg", "mean"), ("stddev_samp", "stddev"), ("min", "min"), ("max", "max"))],
+            *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {value})").alias(n) for p, n in ((0.5, "median"), (0.9, "p90"), (0.99, "p99"))],
+        )
+    )
 
 
 def run_seasonal_report(spark: SparkSession, src: str, dst: str, fmt: str = "csv") -> None:

@@ -332,31 +332,13 @@ def station_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
         timestamp_from_parts("year", "month", "day", "hour").alias("ts"),
         hidx.alias("_h"),
     ).where(F.col("ts").isNotNull() & F.col("pm25").isNotNull())
-    best = F.max(
-        F.struct(
-            F.col("pm25").alias("pm25"),
-            (-F.col("_h")).alias("_neg_h"),
-            (-F.col("row_no")).alias("_neg_row"),
-            "ts",
-            "temp",
-            "dewp",
-            "pres",
-            "iws",
-            "cbwd",
-        )
-    ).alias("_best")
-    return valid.groupBy("station", "year", "month").agg(best).select(
-        "station",
-        "year",
-        "month",
-        F.col("_best.ts").alias("ts"),
-        F.col("_best.pm25").alias("pm25"),
-        F.col("_best.temp").alias("temp"),
-        F.col("_best.dewp").alias("dewp"),
-        F.col("_best.pres").alias("pres"),
-        F.col("_best.iws").alias("iws"),
-        F.col("_best.cbwd").alias("cbwd"),
-    )
+    group = ["station", "year", "month"]
+    # the highest value by a hash aggregate; only the rows that reach it are compared further
+    highest = valid.groupBy(*group).agg(F.max("pm25").alias("pm25"))
+    ties = valid.join(highest, [*group, "pm25"])
+    rest = ["ts", "pm25", "temp", "dewp", "pres", "iws", "cbwd"]
+    first = F.min(F.struct("_h", "row_no", *rest)).alias("_first")
+    return ties.groupBy(*group).agg(first).select(*group, *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 
 STATION_MONTHLY_EXTREMES_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.ranking import rank_desc
 from tablelens.scratch import new_scratch_dir
+from tablelens.sources.catalog import by_partition
 from tablelens.sources.feeds import read_table
 
 SALES_COLUMNS = ["transaction_id", "product_name", "quantity", "price", "customer_id", "year", "month"]
@@ -182,17 +183,66 @@ FROM m
 """
 
 
-# ---------------------------------------------------------------- partitioned table
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold, units returned and the returned share per product, over all months."""
+    units = F.coalesce(F.col("quantity"), F.lit(0))
+    sold, returned = F.sum(F.greatest(units, F.lit(0))), F.sum(F.greatest(-units, F.lit(0)))
+    per_product = sales(spark, data_dir).groupBy("product_name").agg(sold.alias("units_sold"), returned.alias("units_returned"))
+    return per_product.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by`` (folder per value).
+PRODUCT_RETURN_RATES_SQL = """
+SELECT product_name, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
+       coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS units_returned,
+       units_returned / nullif(units_sold, 0)::DOUBLE AS return_rate
+FROM product_sales GROUP BY product_name
+"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase, how many of its customers bought in each later month.
 
-    No shuffle: each task sorts its own rows by the partition keys and writes one
-    file per key it holds. Shuffling on the keys instead would send a whole month
-    (and later months hold the most rows) to a single task.
+    Purchases first collapse to one row per customer and month, so a frequent customer
+    weighs no more than any other in what follows.
     """
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    month_no = F.col("year") * 12 + F.col("month") - 1
+    bought = sales(spark, data_dir).where("customer_id IS NOT NULL AND quantity > 0")
+    months = bought.select("customer_id", month_no.alias("month_no")).distinct()
+    first = F.min("month_no").over(Window.partitionBy("customer_id"))
+    cohorts = (
+        months.withColumn("cohort", first)
+        .groupBy("cohort", (F.col("month_no") - F.col("cohort")).alias("months_after"))
+        .agg(F.count("*").alias("customers"))
+    )
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cohorts.select(
+        F.expr("int(cohort DIV 12)").alias("cohort_year"),
+        F.expr("int(cohort % 12 + 1)").alias("cohort_month"),
+        F.col("months_after").cast("int").alias("months_after"),
+        "customers",
+        (F.col("customers") / size).alias("retention"),
+    )
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, year * 12 + month - 1 AS m FROM product_sales
+  WHERE customer_id IS NOT NULL AND quantity > 0
+),
+c AS (SELECT m, min(m) OVER (PARTITION BY customer_id) AS f FROM m),
+g AS (SELECT f, m - f AS a, count(*) AS n FROM c GROUP BY ALL)
+SELECT (f // 12)::INT AS cohort_year, (f % 12 + 1)::INT AS cohort_month, a::INT AS months_after, n AS customers,
+       n / (max(n) FILTER (a = 0) OVER (PARTITION BY f))::DOUBLE AS retention
+FROM g
+"""
+
+
+# ---------------------------------------------------------------- partitioned table
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_by`` (folder per value)."""
+    by_partition(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def partition_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

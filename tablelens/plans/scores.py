@@ -11,23 +11,26 @@ in INT, strings kept exactly (spaces and a trailing carriage return included).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.parsing import is_strict_int, strict_int
 from tablelens.operators.topk import top_groups_by_mean
-from tablelens.scratch import new_scratch_dir, unique_name
+from tablelens.scratch import new_scratch_dir
 from tablelens.sources.catalog import (
     append_rows,
     create_database,
     create_table,
     new_database,
+    recover_partitions,
     replace_partitions,
     save_table,
     stage,
 )
-from tablelens.sources.feeds import read_table
-from tablelens.sources.files import delimited_field, delimited_fields
+from tablelens.sources.feeds import read_table, table_path
+from tablelens.sources.files import delimited_field, delimited_fields, path_exists
 
 SCORE_COLUMNS = ["student_id", "student_name", "course_name", "score", "exam_date", "day"]
 
@@ -196,25 +199,34 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
     the input and with the one already loaded, so loading an older delivery after
     a newer one changes nothing and rerunning any load gives the same table.
 
-    * An empty table (no partitions in the catalog) takes a plain insert.
-    * When none of the delivered files is in the table yet, their rows are
-      appended and nothing else is touched.
-    * Otherwise only the day partitions of the delivered files are rewritten: the
-      merged rows are staged under ``staging`` first, because a table cannot be
-      overwritten by a plan that reads it.
+    * Deliveries that the table holds with all their lines are left out, so a load with
+      nothing new writes nothing.
+    * When none of the remaining files is in the table yet, their rows are appended and
+      nothing else is touched.
+    * Otherwise only the day partitions of these files are rewritten: the merged rows are
+      staged under ``staging`` first, because a table cannot be overwritten by a plan that
+      reads it.
+
+    Safe after a stop at any point: partitions that were written but not registered are
+    recovered first, and complete rows under ``staging`` are the result of the same load,
+    stopped while it replaced partitions, so they are put in place again. Use a path of its
+    own for each load, the same when that load is repeated.
 
     A file is assumed to belong to one day (its name carries the date).
     """
-    new_rows = _typed_rows(latest_deliveries(deliveries))
-    # Catalog metadata only: an empty table needs no merge.
-    if not spark.sql(f"SHOW PARTITIONS {table}").take(1):
-        replace_partitions(spark, new_rows, table)
+    recover_partitions(spark, table)
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        replace_partitions(spark, spark.read.parquet(staging), table)
         return
-    # Files never loaded before only add rows: append them, other files untouched.
-    delivered = new_rows.select("source_file").distinct()
-    loaded = spark.table(table).select("source_file").join(delivered, "source_file", "left_semi")
-    if not loaded.take(1):
-        append_rows(spark, new_rows, table)
+    delivery = ["source_file", "loaded_at", "day"]
+    new_rows = _typed_rows(latest_deliveries(deliveries))
+    held = spark.table(table).groupBy(*delivery).count()
+    pending = new_rows.groupBy(*delivery).count().join(held, [*delivery, "count"], "left_anti").select("source_file", "day")
+    known = pending.join(held.select("source_file", "day"), ["source_file", "day"], "left_semi")
+    new_rows = new_rows.join(pending, ["source_file", "day"], "left_semi")
+    if not known.take(1):
+        if pending.take(1):
+            append_rows(spark, new_rows, table)
         return
     # Existing rows of the delivered days only; the semi join on the partition
     # column lets Spark prune the other day partitions at run time.
@@ -227,21 +239,38 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
         (combined["source_file"] == newest["source_file"]) & (combined["loaded_at"] == newest["_newest"]),
         "left_semi",
     ).distinct()  # a delivery loaded again appears twice; its rows are identical
-    replace_partitions(spark, stage(spark, keep, staging), table)
+    keep.write.mode("overwrite").parquet(staging)  # over what a stopped load left unfinished
+    replace_partitions(spark, spark.read.parquet(staging), table)
+
+
+def _feed_mark(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``; reads no content."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(f"{path} {listed.agg(F.sum(each), F.count('*')).first()}".encode()).hexdigest()[:16]
 
 
-def load_all_scores(spark: SparkSession, data_dir: str) -> str:
-    """Create a fresh score table and load every delivery of ``score_files`` into it.
+def load_all_scores(spark: SparkSession, data_dir: str, table: str | None = None) -> str:
+    """Load every delivery of ``score_files`` into a table and return its name.
 
-    Returns the table's qualified name. The database lives under the session's
-    checkpoint folder, so on a cluster it is on shared storage.
+    Without a name, the table is called after the folder and the state of its files. Later
+    reports on the same files find it and load nothing; changed files get a new table. A
+    given ``table`` is created if absent and brought up to date. The database lies under the
+    session's checkpoint folder, so on a cluster it is on shared storage.
     """
-    root = new_scratch_dir(spark, "scores_db")
-    db = unique_name("scores")
-    create_database(spark, db, location=root)
-    table = f"{db}.scores"
+    own = table is None
+    if own:
+        table = f"scores_{_feed_mark(spark, table_path(data_dir, 'score_files'))}.scores"
+        if spark.catalog.tableExists(table):
+            done = spark.sql(f"SHOW TBLPROPERTIES {table}").where("key = 'all_loaded' AND value = 'true'")
+            if done.take(1):
+                return table
+    if "." in table and not spark.catalog.databaseExists(table.split(".")[0]):
+        create_database(spark, table.split(".")[0], location=new_scratch_dir(spark, "scores_db"))
     create_score_table(spark, table)
-    load_score_deliveries(spark, table, score_files(spark, data_dir), f"{root}/_staging")
+    load_score_deliveries(spark, table, score_files(spark, data_dir), new_scratch_dir(spark, "score_rows"))
+    if own:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('all_loaded' = 'true')")
     return table
 
 
@@ -333,12 +362,13 @@ def top_students_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_by_average(score_table_rows(spark, load_all_scores(spark, data_dir)))
 
 
-def daily_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_leaderboard_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the daily score files into the partitioned table, then rank students.
 
-    The loaded table stays in the catalog for later queries.
+    The loaded table stays in the catalog for later queries, as ``table`` or under the name
+    that ``load_all_scores`` finds again for the same files.
     """
-    table = load_all_scores(spark, data_dir)
+    table = load_all_scores(spark, data_dir, table)
     return top_by_average(score_table_rows(spark, table))
 
 

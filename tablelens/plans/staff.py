@@ -58,12 +58,12 @@ def staff_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff by department ascending (NULL first), then salary descending (NULL last).
 
     A distributed sort: rows are range-partitioned on the keys and each task sorts
-    its range.
+    its range. The id comes last, so that many equal salaries don't share one range.
     """
     return (
         staff(spark, data_dir)
+        .orderBy(F.asc_nulls_first("department"), F.desc_nulls_last("salary"), "id")
         .select("name", "department", "salary")
-        .orderBy(F.asc_nulls_first("department"), F.desc_nulls_last("salary"))
     )
 
 

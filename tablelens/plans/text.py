@@ -187,3 +187,21 @@ def raw_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "raw_word_count")
     run_raw_word_count(spark, table_path(data_dir, "text_lines"), out, fmt="parquet")
     return read_raw_token_counts(spark, out)
+
+
+def text_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank lines that stand in several files, with the files and all occurrences.
+
+    Occurrences are summed per line and file first, so a line that fills many files costs
+    one row per file.
+    """
+    lines = read_table(spark, data_dir, "text_lines").select("file_name", F.regexp_replace("value", r"\r\z", "").alias("line"))
+    per_file = lines.where(F.col("line").rlike(r"[^ \t\r]")).groupBy("line", "file_name").agg(F.count("*").alias("n"))
+    return per_file.groupBy("line").agg(F.count("*").alias("n_files"), F.sum("n").alias("n_lines")).where("n_files > 1")
+
+
+TEXT_BOILERPLATE_LINES_SQL = """
+WITH l AS (SELECT file_name, CASE WHEN value LIKE '%' || chr(13) THEN value[:-2] ELSE value END AS line FROM text_lines)
+SELECT line, count(DISTINCT file_name) AS n_files, count(*) AS n_lines
+FROM l WHERE regexp_matches(line, '[^ \\t\\r]') GROUP BY line HAVING n_files > 1
+"""

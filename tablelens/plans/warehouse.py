@@ -83,8 +83,9 @@ UNION ALL SELECT 'product_sales', count(*) FROM product_sales
 
 
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and types of the warehouse tables, partition columns last."""
+    """Columns and types of the loaded warehouse tables, partition columns last."""
     db = new_warehouse(spark)
+    load_warehouse(spark, db, data_dir)
     return describe_columns(spark, [f"{db}.{name}" for name in WAREHOUSE_TABLES])
 
 

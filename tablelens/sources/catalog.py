@@ -65,13 +65,27 @@ def conform(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
 
+def by_partition(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by partition key before a partitioned write.
+
+    Each partition then gets as many files as its size asks for, not one per task, and
+    adaptive execution splits a large partition over several tasks.
+    """
+    return df.hint("rebalance", *keys) if keys else df
+
+
+def partition_keys(spark: SparkSession, table: str) -> list[str]:
+    """The partition columns of ``table``."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table``, matching columns by name and casting to its types.
 
     Appending is not idempotent: loading the same rows twice stores them twice.
     Rows of a partitioned table land in the partitions named by their own values.
     """
-    conform(df, spark, table).write.insertInto(table, overwrite=False)
+    by_partition(conform(df, spark, table), partition_keys(spark, table)).write.insertInto(table, overwrite=False)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -80,7 +94,16 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     Other partitions are untouched. ``df`` must not read from ``table`` itself;
     stage such input first (see :func:`stage`).
     """
-    conform(df, spark, table).write.insertInto(table, overwrite=True)
+    by_partition(conform(df, spark, table), partition_keys(spark, table)).write.insertInto(table, overwrite=True)
+
+
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register the partition folders of ``table`` that the catalog does not know."""
+    from tablelens.sources.files import path_exists
+
+    described = spark.sql(f"DESCRIBE FORMATTED {_quote(table)}").where("col_name = 'Location'").first()
+    if described and path_exists(spark, described["data_type"]):
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
 
 
 def insert_overwrite_partition(spark: SparkSession, df: DataFrame, table: str, partition: dict) -> None:

@@ -19,7 +19,7 @@ TIMESTAMP_NTZ_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def csv_scan(
     spark: SparkSession,
     path: str,
-    schema: str | None = None,
+    schema: str | StructType | None = None,
     null_value: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header line.
@@ -41,6 +41,9 @@ def csv_scan(
 def csv_sink(df: DataFrame, path: str, null_value: str | None = None, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, replacing the folder at ``path``.
 
+    Spaces around strings are kept. Strings with line breaks are not supported: a reader
+    that splits files by line would see two rows.
+
     ``single_file`` writes one part file; use it only for small reports, since the
     last stage then runs as a single task.
     """
@@ -49,6 +52,8 @@ def csv_sink(df: DataFrame, path: str, null_value: str | None = None, single_fil
         out.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_TEXT_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
@@ -56,8 +61,11 @@ def csv_sink(df: DataFrame, path: str, null_value: str | None = None, single_fil
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path``, blank lines included."""
-    return spark.read.text(path)
+    """One row per line of the text files at ``path``, blank lines included.
+
+    Lines end at a newline alone, so a carriage return stays in its line.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def text_sink(lines: DataFrame, path: str) -> None:

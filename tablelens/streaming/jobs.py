@@ -10,7 +10,6 @@ resumes from the checkpoint and consumes only new files.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,11 @@ from tablelens.sources.files import path_exists
 from tablelens.sources.feeds import AIR_READINGS_SCHEMA, SCORE_FILES_SCHEMA, TEXT_LINES_SCHEMA
 
 
-def _source(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+def _source(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -95,7 +93,7 @@ def hourly_city_means_stream(
     source: str,
     work: str,
     lateness_hours: int = 48,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     order_tolerance_hours: int = 0,
 ) -> DataFrame:
     """Hourly PM2.5 mean and distinct-reading count per city, from a feed arriving
@@ -107,6 +105,10 @@ def hourly_city_means_stream(
     hour (its de-duplication keys and running sums) is dropped once no row can
     still count for it. Copies sharing ``row_no`` count once.
 
+    All files there at the start form one batch, since files written together overlap in
+    time: read one after another, the first would move the watermark past the others. Set
+    ``max_files_per_trigger`` only for files that follow each other in arrival time.
+
     ``order_tolerance_hours`` keeps state that much longer, for sources whose files
     can arrive out of ``received_at`` order by up to that many hours; the lateness
     rule itself does not change.
@@ -120,7 +122,9 @@ def hourly_city_means_stream(
     counted = (
         readings.select("row_no", "city", "pm25", "received_at", ts.alias("ts"), event_at.alias("event_at"))
         .where(F.col("ts").isNotNull() & (F.col("received_at") <= F.col("ts") + lateness))
-        .withWatermark("event_at", f"{lateness_hours + order_tolerance_hours} hours")
+        # one more hour: a row exactly at the watermark is dropped, and one that is exactly
+        # lateness_hours late still counts
+        .withWatermark("event_at", f"{lateness_hours + order_tolerance_hours + 1} hours")
         .dropDuplicates(["row_no", "event_at"])
     )
     agg = counted.groupBy("city", "event_at", "ts").agg(
@@ -188,7 +192,7 @@ def score_loads_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         # The load reads the batch more than once; keep it for the batch's duration
         # (its size is bounded by max_files_per_trigger).
-        staging = f"{work}/staging/batch_{batch_id}_{uuid.uuid4().hex[:8]}"
+        staging = f"{work}/staging/batch_{batch_id}"  # found again when the batch is repeated
         batch.persist()
         try:
             load_score_deliveries(batch.sparkSession, table, batch, staging)

@@ -43,7 +43,7 @@ def test_exact_quantiles_bucketed(spark, request, folder):
     from tablelens.operators.quantiles import exact_quantiles
 
     data_dir = request.getfixturevalue(folder)
-    a = exact_quantiles(R.readings(spark, data_dir), "pm25", buckets=16, small_keys=0).first()
+    a = exact_quantiles(R.readings(spark, data_dir), "pm25", buckets=16).first()
     b = R.pm25_quantiles_exact(spark, data_dir).first()
     assert tuple(a) == tuple(b)
 
@@ -53,11 +53,10 @@ def test_exact_quantiles_rules(spark):
     from tablelens.operators.quantiles import exact_quantiles
 
     vals = sorted(v for v in [5, 1, 2, 2, 3, 4, 4, 4, 10, 9])
-    for small in (0, 100):
-        r = exact_quantiles(df, "v", (0.5, 0.9, 0.99, 0.1), buckets=4, small_keys=small).first()
-        for p, got in zip((0.5, 0.9, 0.99, 0.1), r):
-            want = min(v for v in vals if sum(1 for x in vals if x <= v) >= p * len(vals))
-            assert got == want
+    r = exact_quantiles(df, "v", (0.5, 0.9, 0.99, 0.1), buckets=4).first()
+    for p, got in zip((0.5, 0.9, 0.99, 0.1), r):
+        want = min(v for v in vals if sum(1 for x in vals if x <= v) >= p * len(vals))
+        assert got == want
     empty = spark.createDataFrame([(None,)], "v INT")
     assert tuple(exact_quantiles(empty, "v").first()) == (None, None, None)
 

@@ -127,16 +127,16 @@ def test_bucketed_paths_match_windows(spark, request, folder):
     from pyspark.sql import Window
 
     base = S.staff(spark, request.getfixturevalue(folder)).select("id", "name", "department", "salary")
-    got = rank_desc(base, "salary", ["department"], buckets=8, small_keys=0)
+    got = rank_desc(base, "salary", ["department"], buckets=8)
     want = base.withColumn(
         "rank", F.rank().over(Window.partitionBy("department").orderBy(F.desc_nulls_last("salary")))
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    tot = running_total(base, "salary", ["department"], buckets=8, small_keys=0)
+    tot = running_total(base, "salary", ["department"], buckets=8)
     w = Window.partitionBy("department").orderBy("salary")
     want_tot = base.withColumn("running_total", F.when(F.col("salary").isNotNull(), F.sum("salary").over(w)))
     assert tot.exceptAll(want_tot).count() == 0 and want_tot.exceptAll(tot).count() == 0
-    nums = row_number_desc(base, "salary", ["department"], tiebreak=["id"], buckets=8, small_keys=0, slot_rows=3)
+    nums = row_number_desc(base, "salary", ["department"], tiebreak=["id"], buckets=8, slot_rows=3)
     rows = nums.collect()
     by_dept = {}
     for r in rows:
@@ -148,8 +148,7 @@ def test_bucketed_paths_match_windows(spark, request, folder):
         assert sal == sorted(sal)
 
 
-@pytest.mark.parametrize("small", [0, 100])
-def test_nan_orders_above_numbers(spark, small):
+def test_nan_orders_above_numbers(spark):
     # NaN sorts above every number in Spark; ranks and totals must agree with SQL.
     from pyspark.sql import Window
 
@@ -157,7 +156,7 @@ def test_nan_orders_above_numbers(spark, small):
         [("a", float("nan")), ("a", 3.0), ("a", 1.0), ("a", None), ("b", float("nan")), ("b", float("nan"))],
         "g STRING, v DOUBLE",
     )
-    got = rank_desc(df, "v", ["g"], buckets=4, small_keys=small)
+    got = rank_desc(df, "v", ["g"], buckets=4)
     want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 

@@ -205,6 +205,14 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return listed.otherwise(F.lit(True))
 
 
+def rules_from_labels(rows: DataFrame, labels: DataFrame, id_col: str) -> list[list[Condition]]:
+    """Rules learned from the ``text_statistics`` of the documents that ``labels`` names."""
+    marks = labels.where("quality IN (0, 1)").select(F.col(id_col).alias("id"), (1 - F.col("quality")).alias("poor"))
+    fold = F.when(F.pmod(F.xxhash64("id"), F.lit(3)) == 0, 1).otherwise(0).alias("fold")
+    known = rows.where(f"NOT ({BASE_FAILED})").join(marks, "id").select("poor", fold, *FEATURES)
+    return learn_rules(staged(known, "labelled-statistics"))
+
+
 def judge(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Statistics, ``base_failed`` and ``kept`` for every row of ``docs``.
 
@@ -212,14 +220,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Dat
     is dropped if it has fewer than 10 words, if over a fifth of its words lie in repeated
     windows, or if a learned rule rejects it. Repeated rows get equal verdicts.
     """
-    rows = staged(text_statistics(docs, id_col, text_col), "text-statistics").withColumn("base_failed", F.expr(BASE_FAILED))
-    marks = labels.where("quality IN (0, 1)").select(F.col(id_col).alias("id"), (1 - F.col("quality")).alias("poor"))
-    labelled = staged(
-        rows.where("NOT base_failed").join(marks, "id")
-        .select("poor", F.when(F.pmod(F.xxhash64("id"), F.lit(3)) == 0, 1).otherwise(0).alias("fold"), *FEATURES),
-        "labelled-statistics",
-    )
-    return rows.withColumn("kept", ~F.col("base_failed") & verdict(learn_rules(labelled)))
+    rows = staged(text_statistics(docs, id_col, text_col), "text-statistics")
+    rules = rules_from_labels(rows, labels, id_col)
+    judged = rows.withColumn("base_failed", F.expr(BASE_FAILED))
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +235,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the rules keep."""
-    judged = judge(docs, read_table(spark, data_dir, "labels"), "doc_id", "text")
-    rejected = judged.where("NOT kept").select(F.col("id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    """The documents that the rules keep.
+
+    Documents are written once with their statistics and filtered where they are read, so
+    no text is shuffled to meet its verdict.
+    """
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    rows = staged(text_statistics(whole, "document", "text"), "documents-with-statistics")
+    rules = rules_from_labels(rows.withColumn("id", F.col("id.doc_id")), read_table(spark, data_dir, "labels"), "doc_id")
+    return rows.where(f"NOT ({BASE_FAILED})").where(verdict(rules)).select("id.*")

@@ -434,6 +434,54 @@ FROM air_readings, q WHERE pm25 >= q.p99
 """
 
 
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of hours in which a station's PM2.5 reached the feed's exact p99.
+
+    Only heavy hours are put in order, at most one row per station and hour: within a run,
+    the hour's number less its rank stays the same.
+    """
+    df = readings(spark, data_dir)
+    threshold = exact_quantiles(df, "pm25", (0.99,)).select("p99").scalar()
+    heavy = (
+        df.where(F.col("pm25") >= threshold)
+        .select(
+            "station",
+            "pm25",
+            hour_index(date_from_parts("year", "month", "day"), "hour").alias("h"),
+            timestamp_from_parts("year", "month", "day", "hour").alias("ts"),
+        )
+        .where(F.col("ts").isNotNull())
+        .groupBy("station", "h", "ts")
+        .agg(F.max("pm25").alias("pm25"))
+    )
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("h"))
+    return (
+        heavy.withColumn("run", F.col("h") - rank)
+        .groupBy("station", "run")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("hours"),
+            F.max("pm25").alias("peak_pm25"),
+        )
+        .drop("run")
+    )
+
+
+POLLUTION_EPISODES_SQL = """
+WITH q AS (SELECT quantile_disc(pm25, 0.99) AS p99 FROM air_readings),
+h AS (
+  SELECT station, TRY_CAST(printf('%04d-%02d-%02d %02d:00:00', year, month, day, hour) AS TIMESTAMP) AS ts, max(pm25) AS pm25
+  FROM air_readings, q
+  WHERE pm25 >= p99 AND year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31 AND hour BETWEEN 0 AND 23
+  GROUP BY station, ts HAVING ts IS NOT NULL
+),
+r AS (SELECT *, ts - to_hours(row_number() OVER (PARTITION BY station ORDER BY ts)) AS run FROM h)
+SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hours, max(pm25) AS peak_pm25
+FROM r GROUP BY station, run
+"""
+
+
 TOP_HOURS_COLUMNS = ["year", "month", "day", "hour", "pm25", "temp", "dewp", "pres", "iws", "cbwd"]
 
 
@@ -639,14 +687,16 @@ def pm25_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pm25_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def pm25_weather_regression(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Least-squares model of PM2.5 on temperature, dew point, pressure and wind.
 
-    Trained on complete, non-NaN rows, each reading once. The fitted model is saved
-    for scoring new readings; the result lists its terms and coefficients.
+    Trained on complete, non-NaN rows, each reading once. The fitted model is saved to
+    ``model_path`` (by default a new folder below the checkpoint folder), where
+    ``LinearRegressionModel.load`` finds it to score new readings; the result lists its
+    terms and coefficients.
     """
     model = fit_linear_model(complete_weather_rows(spark, data_dir), "pm25", WEATHER_FEATURES)
-    model.write().save(new_scratch_dir(spark, "pm25_model"))
+    model.write().save(model_path or new_scratch_dir(spark, "pm25_model"))
     terms = [("intercept", float(model.intercept))] + [
         (name, float(coef)) for name, coef in zip(WEATHER_FEATURES, model.coefficients.toArray())
     ]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.ranking import rank_desc
 from tablelens.scratch import new_scratch_dir
-from tablelens.sources.catalog import by_partition
-from tablelens.sources.feeds import read_table
+from tablelens.sources.catalog import append_rows, by_partition, create_table, new_database, partition_append, stage
+from tablelens.sources.feeds import PRODUCT_SALES_SCHEMA, read_table
 
 SALES_COLUMNS = ["transaction_id", "product_name", "quantity", "price", "customer_id", "year", "month"]
 
@@ -237,6 +237,42 @@ FROM g
 """
 
 
+def sales_returns_booking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book all returns in the latest month: rows per month before and after, and sales value.
+
+    Other rows are loaded into a new partitioned table under their own month. The returns
+    (negative quantities) are then appended to the latest month's partition by its name;
+    no other partition is written.
+    """
+    table = f"{new_database(spark, 'sales_booking')}.product_sales"
+    create_table(spark, table, PRODUCT_SALES_SCHEMA, partition_by=["year", "month"])
+    rows = sales(spark, data_dir)
+    returned = F.coalesce(F.col("quantity") < 0, F.lit(False))
+    append_rows(spark, rows.where(~returned), table)
+    held = spark.table(table).groupBy("year", "month").agg(F.count("*").alias("n_before"))
+    before = stage(spark, held, new_scratch_dir(spark, "sales_before"))
+    latest = rows.agg(F.max(F.struct("year", "month")).alias("at")).first()["at"]
+    if latest is not None:
+        partition_append(spark, rows.where(returned), table, latest.asDict())
+    after = spark.table(table).groupBy("year", "month").agg(F.count("*").alias("n_after"), F.sum(revenue()).alias("total_sales"))
+    return after.join(before, ["year", "month"], "left").select(
+        "year", "month", F.coalesce("n_before", F.lit(0)).alias("n_before"), "n_after", "total_sales"
+    )
+
+
+SALES_RETURNS_BOOKING_SQL = """
+WITH latest AS (SELECT year AS y, month AS m FROM product_sales ORDER BY year DESC, month DESC LIMIT 1),
+b AS (
+  SELECT coalesce(quantity < 0, false) AS returned, quantity * price AS value,
+         CASE WHEN returned THEN y ELSE year END AS booked_year, CASE WHEN returned THEN m ELSE month END AS booked_month
+  FROM product_sales, latest
+)
+SELECT booked_year AS year, booked_month AS month, count(*) FILTER (NOT returned) AS n_before,
+       count(*) AS n_after, sum(value) AS total_sales
+FROM b GROUP BY booked_year, booked_month
+"""
+
+
 # ---------------------------------------------------------------- partitioned table
 
 

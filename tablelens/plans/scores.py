@@ -127,6 +127,53 @@ FROM score_files GROUP BY file_name, loaded_at, day
 """
 
 
+def score_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each new delivery of a score file added or removed, and how many times.
+
+    A line's occurrences count for its own delivery and against the one that follows, so
+    the sums are the differences. Only a file's few deliveries are put in order.
+    """
+    lines = score_files(spark, data_dir)
+    order = Window.partitionBy("file_name").orderBy("loaded_at")
+    deliveries = lines.select("file_name", "loaded_at").distinct().select(
+        "file_name",
+        "loaded_at",
+        F.when(F.lag("loaded_at").over(order).isNotNull(), F.col("loaded_at")).alias("_own"),
+        F.lead("loaded_at").over(order).alias("_next"),
+    )
+    counts = lines.groupBy("file_name", "loaded_at", "line").agg(F.count("*").alias("n"))
+    both = F.array(
+        F.struct(F.col("_own").alias("loaded_at"), F.col("n").alias("diff")),
+        F.struct(F.col("_next").alias("loaded_at"), (-F.col("n")).alias("diff")),
+    )
+    return (
+        counts.join(deliveries, ["file_name", "loaded_at"])
+        .select("file_name", "line", F.inline(both))
+        .where("loaded_at IS NOT NULL")
+        .groupBy("file_name", "loaded_at", "line")
+        .agg(F.sum("diff").alias("diff"))
+        .where("diff != 0")
+        .select("file_name", "loaded_at", "line", F.expr("if(diff > 0, 'added', 'removed')").alias("change"), F.abs("diff").alias("n"))
+    )
+
+
+SCORE_DELIVERY_CHANGES_SQL = """
+WITH d AS (
+  SELECT file_name, loaded_at, lag(loaded_at) OVER (PARTITION BY file_name ORDER BY loaded_at) AS earlier
+  FROM (SELECT DISTINCT file_name, loaded_at FROM score_files)
+),
+c AS (SELECT file_name, loaded_at, line, count(*) AS n FROM score_files GROUP BY ALL),
+newer AS (SELECT d.file_name, d.loaded_at, line, n FROM d JOIN c USING (file_name, loaded_at) WHERE earlier IS NOT NULL),
+older AS (SELECT d.file_name, d.loaded_at, line, n FROM d JOIN c ON c.file_name = d.file_name AND c.loaded_at = d.earlier),
+x AS (
+  SELECT file_name, loaded_at, line, coalesce(newer.n, 0) - coalesce(older.n, 0) AS diff
+  FROM newer FULL JOIN older USING (file_name, loaded_at, line)
+)
+SELECT file_name, loaded_at, line, CASE WHEN diff > 0 THEN 'added' ELSE 'removed' END AS change, abs(diff) AS n
+FROM x WHERE diff <> 0
+"""
+
+
 # ---------------------------------------------------------------- rejects
 
 

@@ -22,6 +22,7 @@ from tablelens.functions.text import (
     words,
 )
 from tablelens.scratch import new_scratch_dir
+from tablelens.sources.catalog import new_database, save_table
 from tablelens.sources.feeds import read_table, table_path
 from tablelens.sources.files import part_files_scan, text_scan, text_sink
 
@@ -205,3 +206,27 @@ WITH l AS (SELECT file_name, CASE WHEN value LIKE '%' || chr(13) THEN value[:-2]
 SELECT line, count(DISTINCT file_name) AS n_files, count(*) AS n_lines
 FROM l WHERE regexp_matches(line, '[^ \\t\\r]') GROUP BY line HAVING n_files > 1
 """
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """Per word and file: occurrences, files with the word, and the word's weight there.
+
+    The weight is the count times the logarithm of the inverse share of files with the
+    word, so a word found in every file weighs nothing.
+    """
+    per_file = lines.select("file_name", F.explode(words("value")).alias("word")).groupBy("word", "file_name").agg(F.count("*").alias("n"))
+    per_word = per_file.groupBy("word").agg(F.count("*").alias("n_files"))
+    files = lines.agg(F.count_distinct("file_name")).scalar()
+    return per_file.join(per_word, "word").select("word", "file_name", "n", "n_files", (F.col("n") * F.ln(files / F.col("n_files"))).alias("weight"))
+
+
+def text_search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the search index of all text files as a table in word order; return the table.
+
+    In word order, a search reads only the parts of files whose value range holds its words.
+    The range is over word and file, so a word found everywhere spreads over several tasks.
+    """
+    table = f"{new_database(spark, 'text_search')}.word_index"
+    index = search_index(read_table(spark, data_dir, "text_lines"))
+    save_table(index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name"), table)
+    return spark.table(table)

@@ -5,7 +5,7 @@ import statistics
 
 import pytest
 
-from tablelens.plans import jobs, readings, sales, text
+from tablelens.plans import jobs, readings, sales, scores, text
 from tablelens.scratch import new_scratch_dir
 from tablelens.sources.feeds import SENSOR_CSV_COLUMNS
 from tablelens.sources.files import csv_sink, rename_columns
@@ -19,6 +19,9 @@ from tablelens.sources.files import csv_sink, rename_columns
         (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
         (text.text_boilerplate_lines, text.TEXT_BOILERPLATE_LINES_SQL),
         (readings.station_monthly_extremes, readings.STATION_MONTHLY_EXTREMES_SQL),
+        (readings.pollution_episodes, readings.POLLUTION_EPISODES_SQL),
+        (sales.sales_returns_booking_job, sales.SALES_RETURNS_BOOKING_SQL),
+        (scores.score_delivery_changes, scores.SCORE_DELIVERY_CHANGES_SQL),
     ],
 )
 def test_report_equals_its_sql(spark, oracle, request, folder, query, sql):
@@ -38,3 +41,22 @@ def test_sensor_export_profile(spark, sf0001):
         assert r["mean"] == pytest.approx(statistics.fmean(values)) and r["stddev"] == pytest.approx(statistics.stdev(values))
         ranks = [values[math.ceil(p * len(values) / 100) - 1] for p in (50, 90, 99)]
         assert [r["min"], r["max"], r["median"], r["p90"], r["p99"]] == [values[0], values[-1], *ranks]
+
+
+def test_search_index_weights(spark):
+    lines = [("a", "Oak oak elm"), ("a", "elm"), ("b", "elm, ash"), ("c", "elm"), ("d", "...")]
+    found = {(r.word, r.file_name): (r.n, r.n_files, r.weight) for r in text.search_index(spark.createDataFrame(lines, "file_name string, value string")).collect()}
+    expected = {("oak", "a"): (2, 1), ("elm", "a"): (2, 3), ("elm", "b"): (1, 3), ("elm", "c"): (1, 3), ("ash", "b"): (1, 1)}
+    assert found == {k: (n, m, pytest.approx(n * math.log(4 / m))) for k, (n, m) in expected.items()}
+
+
+def test_saved_search_index_agrees_with_word_counts(spark, sf0001):
+    index = text.text_search_index_job(spark, sf0001).groupBy("word").agg({"n": "sum"})
+    assert sorted(map(tuple, index.collect())) == sorted((r.word, r.n) for r in text.word_frequencies(spark, sf0001).collect())
+
+
+def test_regression_model_is_saved_where_asked(spark, sf0001, tmp_path):
+    from pyspark.ml.regression import LinearRegressionModel
+
+    terms = {r.term: r.coefficient for r in readings.pm25_weather_regression(spark, sf0001, str(tmp_path / "model")).collect()}
+    assert LinearRegressionModel.load(str(tmp_path / "model")).intercept == pytest.approx(terms["intercept"])

@@ -1,12 +1,10 @@
 """Subword ids with merge dropout, for a byte-pair vocabulary in SentencePiece format.
 
 Encoding works through an agenda of candidate merges, best score first and leftmost of
-equals. With dropout, a candidate is skipped when a hash keyed by seed, variation, word and
-the place where its halves meet says so. The same text then has several segmentations, each
-made of valid merges, each repeatable, and each decoding to the exact text.
-
-A skipped place stays a border however its neighbours grow. What lies between two borders
-is therefore merged by itself, and workers remember such fragments across words.
+equals. With dropout, a keyed hash is drawn for each candidate that comes up, and says
+whether to skip it. A longer candidate across the same place has a draw of its own, so words
+can grow back over a skipped merge. The same text then has several segmentations, each made
+of valid merges, each repeatable, and each decoding to the exact text.
 
 A document's variation comes from its id. All documents share ``VARIATIONS`` of them, so a
 worker can remember the words that it has segmented.
@@ -59,21 +57,26 @@ class SubwordEncoder:
                 self.ids[piece.replace(SPACE, " ")] = i
                 self.ranks[piece.replace(SPACE, " ")] = -model.get_score(i)
                 self.content.append(piece.replace(SPACE, " ").encode())
-        self.limit = round(dropout * 256)
+        self.limit = round(dropout * (1 << 32))
         self.seed = seed
         self.known: list[dict[str, list[int]]] = [{} for _ in range(VARIATIONS)]
-        self.fragments: dict[str, list[int]] = {}
-
-    def skipped_places(self, word: str, variation: int) -> list[int]:
-        """Places in a word where candidate merges are skipped."""
-        data, key = word.encode(), self.seed * VARIATIONS + variation
-        draws = xxhash.xxh3_128_digest(data, key)
-        while len(draws) < len(word) - 1:
-            draws += xxhash.xxh3_128_digest(data, key + (len(draws) << 32))
-        return [k for k, draw in enumerate(draws[: len(word) - 1], 1) if draw < self.limit]
-
-    def merge(self, word: str, skipped: Container[int] = ()) -> list[int]:
-        """Ids of a word after all merges but those across ``skipped`` places."""
+
+    def skips(self, key: int, most: int) -> list[int]:
+        """Which of the first ``most`` candidates to skip, by a hash of ``key`` and number."""
+        if not self.limit:
+            return []
+        draws = np.arange(1, most // 2 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+        draws = (draws ^ draws >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        draws = (draws ^ draws >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        draws ^= draws >> np.uint64(31)
+        return (draws.view(np.uint32)[:most] < self.limit).nonzero()[0].tolist()
+
+    def merge(self, word: str, skipped: Container[int] = ()) -> tuple[list[int], int]:
+        """Ids of a word, and how many candidates came up; those numbered in ``skipped`` are skipped.
+
+        At most three candidates a character come up: one for each pair of neighbours, and
+        two for each merge.
+        """
         ranks, symbols, n = self.ranks, list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = []
@@ -82,12 +85,14 @@ class SubwordEncoder:
             if pair in ranks:
                 agenda.append((ranks[pair], i, pair))
         heapq.heapify(agenda)
+        drawn = 0
         while agenda:
             _, i, pair = heapq.heappop(agenda)
             j = after[i]
             if not symbols[i] or j >= n or len(symbols[i]) + len(symbols[j]) != len(pair):
                 continue  # one side has been merged since
-            if j in skipped:
+            drawn += 1
+            if drawn - 1 in skipped:
                 continue
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
@@ -107,25 +112,12 @@ class SubwordEncoder:
                 out.append(self.ids[symbol])
             else:  # nothing is left of a merged symbol; other characters are spelt in bytes
                 out += [self.byte_ids[b] for b in symbol.encode()]
-        return out
-
-    def _fragment(self, part: str) -> list[int]:
-        ids = self.fragments.get(part)
-        if ids is None:
-            ids = self.merge(part)
-            if len(part) < 64:
-                self.fragments[part] = ids
-        return ids
+        return out, drawn
 
     def _segment(self, word: str, variation: int) -> list[int]:
-        """Ids of one word, put together from what lies between its skipped places."""
-        skipped = self.skipped_places(word, variation) if self.limit else []
-        if not skipped:
-            return self._fragment(word)
-        out = []
-        for a, b in zip([0, *skipped], [*skipped, len(word)]):
-            out += self._fragment(word[a:b])
-        return out
+        """Ids of one word."""
+        key = xxhash.xxh64_intdigest(word, self.seed * VARIATIONS + variation)
+        return self.merge(word, set(self.skips(key, 3 * len(word))))[0]
 
     def encode(self, text: str | None, variation: int = 0) -> list[int]:
         """Ids of a text; a null text is an empty one, and an empty text has none."""
@@ -134,8 +126,6 @@ class SubwordEncoder:
         known, out = self.known[variation], []
         if len(known) > MEMORY_WORDS // VARIATIONS:
             known.clear()
-        if len(self.fragments) > MEMORY_WORDS:
-            self.fragments.clear()
         for word in _WORD.findall(" " + text):
             ids = known.get(word)
             if ids is None:

@@ -37,11 +37,12 @@ def test_dropout_varies_repeats_and_decodes():
         assert one.decode(one.encode(t, 1)) == t
 
 
-def test_fragments_merge_like_whole_words_with_skipped_places():
+def test_words_grow_back_over_a_skipped_merge():
     encoder = SubwordEncoder(vocabulary_path(MODEL), dropout=0.3)
-    for word in {" " + w for t in texts() for w in t.split()}:
-        for variation in range(VARIATIONS):
-            assert encoder._segment(word, variation) == encoder.merge(word, encoder.skipped_places(word, variation))
+    plain, drawn = encoder.merge(" the")
+    first = next(k for k in range(drawn) if encoder.merge(" the", {k})[0] == plain)
+    assert encoder.merge(" the", {first})[1] > drawn  # another way led to the whole word
+    assert encoder.merge(" the", range(100))[0] == [encoder.ids[c] for c in " the"]
 
 
 def test_rows(spark, sf0001):

@@ -6,8 +6,9 @@ whether to skip it. A longer candidate across the same place has a draw of its o
 can grow back over a skipped merge. The same text then has several segmentations, each made
 of valid merges, each repeatable, and each decoding to the exact text.
 
-A document's variation comes from its id. All documents share ``VARIATIONS`` of them, so a
-worker can remember the words that it has segmented.
+The hash is keyed by the document's id and numbers the candidates of its whole text, so each
+occurrence of a word has draws of its own. Workers remember what a word becomes when certain
+of its candidates are skipped, which holds in every document.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import heapq
 import re
 from collections.abc import Container, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,30 @@ from tablelens.llm.token_ids import vocabulary_path
 from tablelens.sources.feeds import read_table
 
 SPACE = "▁"  # how pieces write a space
-VARIATIONS = 4
 DROPOUT = 0.1
 SEED = 17
-#: Words that a worker remembers before it starts afresh; bounds its memory.
+#: Segmentations that a worker remembers before it starts afresh; bounds its memory.
 MEMORY_WORDS = 1_000_000
+#: Words under this length are remembered, and merged without a heap.
+SHORT = 64
 #: Spaces lead the word after them, and no piece holds a line break.
 _WORD = re.compile(r" *[^ \n]+| +|\n")
+#: Above the number of any candidate, and what an unknown segmentation counts as.
+_END, _UNKNOWN = 1 << 60, 1 << 61
+#: Rank of a pair that is not merged.
+_NEVER = float("inf")
+
+
+class Segmentation:
+    """What a word becomes after certain skips: its ids and how many candidates came up.
+
+    ``later`` has the segmentations with one more skip, by the number of that candidate.
+    """
+
+    __slots__ = ("ids", "drawn", "later")
+
+    def __init__(self):
+        self.ids, self.drawn, self.later = (), _UNKNOWN, None
 
 
 class SubwordEncoder:
@@ -59,7 +78,8 @@ class SubwordEncoder:
                 self.content.append(piece.replace(SPACE, " ").encode())
         self.limit = round(dropout * (1 << 32))
         self.seed = seed
-        self.known: list[dict[str, list[int]]] = [{} for _ in range(VARIATIONS)]
+        self.known: dict[str, Segmentation] = {}
+        self.n_known = 0
 
     def skips(self, key: int, most: int) -> list[int]:
         """Which of the first ``most`` candidates to skip, by a hash of ``key`` and number."""
@@ -77,6 +97,33 @@ class SubwordEncoder:
         At most three candidates a character come up: one for each pair of neighbours, and
         two for each merge.
         """
+        symbols, drawn = (self._merge_short if len(word) < SHORT else self._merge_long)(word, skipped)
+        try:
+            return [self.ids[symbol] for symbol in symbols], drawn
+        except KeyError:  # characters without a piece are spelt in bytes
+            spelt = ([self.ids[s]] if s in self.ids else [self.byte_ids[b] for b in s.encode()] for s in symbols)
+            return [i for ids in spelt for i in ids], drawn
+
+    def _merge_short(self, word: str, skipped: Container[int]) -> tuple[list[str], int]:
+        """Look through all pairs for each merge, which is quickest for few of them."""
+        rank, symbols, drawn = self.ranks.get, list(word), 0
+        waiting = [rank(a + b, _NEVER) for a, b in pairwise(symbols)]
+        while waiting and (best := min(waiting)) != _NEVER:
+            i = waiting.index(best)
+            drawn += 1
+            if drawn - 1 in skipped:
+                waiting[i] = _NEVER
+                continue
+            symbols[i] = pair = symbols[i] + symbols.pop(i + 1)
+            del waiting[i]
+            if i < len(waiting):
+                waiting[i] = rank(pair + symbols[i + 1], _NEVER)
+            if i:
+                waiting[i - 1] = rank(symbols[i - 1] + pair, _NEVER)
+        return symbols, drawn
+
+    def _merge_long(self, word: str, skipped: Container[int]) -> tuple[list[str], int]:
+        """Keep the pairs in a heap, so the time hardly grows faster than the word."""
         ranks, symbols, n = self.ranks, list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = []
@@ -106,33 +153,58 @@ class SubwordEncoder:
                 longer = symbols[h] + pair
                 if longer in ranks:
                     heapq.heappush(agenda, (ranks[longer], h, longer))
-        out = []
-        for symbol in symbols:
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:  # nothing is left of a merged symbol; other characters are spelt in bytes
-                out += [self.byte_ids[b] for b in symbol.encode()]
-        return out, drawn
-
-    def _segment(self, word: str, variation: int) -> list[int]:
-        """Ids of one word."""
-        key = xxhash.xxh64_intdigest(word, self.seed * VARIATIONS + variation)
-        return self.merge(word, set(self.skips(key, 3 * len(word))))[0]
-
-    def encode(self, text: str | None, variation: int = 0) -> list[int]:
-        """Ids of a text; a null text is an empty one, and an empty text has none."""
+        return [symbol for symbol in symbols if symbol], drawn
+
+    def _segment(self, word: str, skips: list[int], k: int, at: int) -> Segmentation:
+        """Segment a word whose first candidate has number ``at``, and remember the result.
+
+        ``skips[k]`` is the first skip from there on.
+        """
+        ahead = []
+        while skips[k] < at + 3 * len(word):
+            ahead.append(skips[k] - at)
+            k += 1
+        ids, drawn = self.merge(word, set(ahead))
+        if len(word) < SHORT:
+            found = self.known.get(word)
+            if found is None:
+                found = self.known[word] = Segmentation()
+            for skip in ahead:
+                if skip >= drawn:
+                    break
+                if found.later is None:
+                    found.later = {}
+                found = found.later.setdefault(skip, Segmentation())
+            self.n_known += 1
+        else:
+            found = Segmentation()
+        found.ids, found.drawn = tuple(ids), drawn
+        return found
+
+    def encode(self, text: str | None, key: str = "") -> list[int]:
+        """Ids of a text; a null text is an empty one, and an empty text has none.
+
+        Texts with different keys are split differently.
+        """
         if not text:
             return []
-        known, out = self.known[variation], []
-        if len(known) > MEMORY_WORDS // VARIATIONS:
-            known.clear()
+        if self.n_known > MEMORY_WORDS:
+            self.known.clear()
+            self.n_known = 0
+        skips = [*self.skips(xxhash.xxh64_intdigest(key, self.seed), 3 * len(text) + 3), _END]
+        known, out = self.known, []
+        at = k = 0  # candidates so far, and skips among them
         for word in _WORD.findall(" " + text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self._segment(word, variation)
-                if len(word) < 64:
-                    known[word] = ids
-            out += ids
+            found, first = known.get(word), k
+            while found is not None and at + found.drawn > skips[k]:
+                found = found.later and found.later.get(skips[k] - at)
+                k += 1
+            if found is None:
+                found, k = self._segment(word, skips, first, at), first
+                while skips[k] < at + found.drawn:
+                    k += 1
+            out += found.ids
+            at += found.drawn
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -154,8 +226,7 @@ def _encode_rows(
         flat, sizes, exact = [], [0], []
         for key, text in zip(batch.column(0), batch.column(1)):
             text = text.as_py()
-            variation = xxhash.xxh32_intdigest(str(key.as_py()), seed) % VARIATIONS
-            ids = encoder.encode(text, variation)
+            ids = encoder.encode(text, str(key.as_py()))
             flat.append(np.array(ids, np.int32))
             sizes.append(len(ids))
             exact.append(encoder.decode(ids) == (text or ""))

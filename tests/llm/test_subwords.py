@@ -4,7 +4,7 @@ import random
 
 import sentencepiece
 
-from tablelens.llm.subwords import VARIATIONS, SubwordEncoder, document_subwords, encode_subwords
+from tablelens.llm.subwords import SubwordEncoder, document_subwords, encode_subwords
 from tablelens.llm.token_ids import vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
@@ -29,12 +29,41 @@ def test_dropout_varies_repeats_and_decodes():
     other = SubwordEncoder(vocabulary_path(MODEL), dropout=0.2, seed=6)
     plain = SubwordEncoder(vocabulary_path(MODEL), dropout=0.0)
     text = " ".join(t for t in texts() if len(t) > 50)
-    seen = [one.encode(text, v) for v in range(VARIATIONS)]
-    assert len({tuple(ids) for ids in [*seen, other.encode(text), plain.encode(text)]}) == VARIATIONS + 2
-    assert seen == [again.encode(text, v) for v in range(VARIATIONS)]
+    seen = [one.encode(text, str(v)) for v in range(20)]
+    assert len({tuple(ids) for ids in [*seen, other.encode(text), plain.encode(text)]}) == 20 + 2
+    assert seen == [again.encode(text, str(v)) for v in range(20)]
     assert 1.02 * len(plain.encode(text)) < len(seen[0]) < 2 * len(plain.encode(text))
     for t in [*texts(), "▁ a▁"]:
-        assert one.decode(one.encode(t, 1)) == t
+        assert one.decode(one.encode(t, "1")) == t
+
+
+def test_each_occurrence_of_a_word_is_split_by_itself():
+    encoder = SubwordEncoder(vocabulary_path(MODEL))
+    whole, ends = encoder.merge(" internationalisation")[0], encoder.merge("\n")[0]
+    ids, seen, one = encoder.encode("\n".join([" internationalisation"] * 500)), set(), []
+    for i in [*ids, *ends]:
+        if [i] == ends:
+            seen.add(tuple(one))
+            one = []
+        else:
+            one.append(i)
+    assert len(seen) > 20 and tuple(whole) in seen
+
+
+def test_remembered_segmentations_are_those_of_a_fresh_encoder():
+    used = SubwordEncoder(vocabulary_path(MODEL), dropout=0.3)
+    for k, text in enumerate(texts() * 2):
+        fresh = SubwordEncoder(vocabulary_path(MODEL), dropout=0.3) if k % 60 == 0 else None
+        ids = used.encode(text, str(k))
+        assert fresh is None or ids == fresh.encode(text, str(k))
+
+
+def test_short_and_long_words_merge_alike():
+    encoder, pick = SubwordEncoder(vocabulary_path(MODEL)), random.Random(4)
+    for word in {" " + w for t in texts() for w in t.split()}:
+        for share in (0, 0.1, 0.5):
+            skipped = {k for k in range(3 * len(word)) if pick.random() < share}
+            assert encoder._merge_short(word, skipped) == encoder._merge_long(word, skipped)
 
 
 def test_words_grow_back_over_a_skipped_merge():

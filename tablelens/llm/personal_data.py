@@ -43,7 +43,35 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b")
+_IBAN_HEAD = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
+#: Countries by the length of their account numbers (IBAN).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT BL",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = {
+    country: re.compile(rf"[A-Z0-9](?:\x20?[A-Z0-9]){{{length - 1}}}")
+    for length, countries in _IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
+#: For other countries: all capitals and digits that follow.
+_OTHER_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b")
 _NATIONAL = re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
@@ -74,6 +102,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers (IBAN) that pass their checksum, from left to right.
+
+    The country says where a number ends, whatever capitals or digits come after it.
+    """
+    free = 0
+    for head in _IBAN_HEAD.finditer(text):
+        m = _IBAN.get(head[0][:2], _OTHER_IBAN).match(text, head.start())
+        if m and m.start() >= free and mod97(m[0].replace(" ", "")):
+            free = m.end()
+            yield m.span()
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
     """Kind, start, end and whether a checksum confirmed the span."""
     for start, end in _emails(text):
@@ -89,10 +130,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_NO_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span(), False
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", *m.span(), True
+    for start, end in _accounts(text):
+        yield "iban", start, end, True
     for m in _NATIONAL.finditer(text):
         yield "national_id", *m.span(), False
 

@@ -60,6 +60,17 @@ def test_checksums_and_context():
     assert mask(text, find_spans(text)) == "é mail <EMAIL> or <PHONE>!"
 
 
+def test_accounts_end_where_their_country_says():
+    german, british, french = "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606"
+    for account in (german, british, french):
+        for after in ("", " BIC COBADEFFXXX", " 500 EUR", " I paid", "500", f" {german}"):
+            text = f"Konto {account}{after}"
+            spans = [text[a:b] for kind, a, b, _ in find_spans(text) if kind == "iban"]
+            assert spans == [account, *([german] if german in after else [])], text
+    text = f"XY12 {german} 500 EUR"
+    assert mask(text, [s for s in find_spans(text) if s[0] == "iban"]) == "XY12 <IBAN> 500 EUR"
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 3), (None, "a@b.cc", None), (2, "", 0), (2, "x a@b.cc", 8), (2, "x a@b.cc", 8)]
     docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, n_chars long, spans string")

@@ -9,11 +9,12 @@ place, in the same document or another. Strings never cross documents.
 3. Where one anchor has runs of different content, one example of each goes to a shard.
    There a suffix array (induced sorting) and its permuted common prefixes show which
    windows are shared.
+   An anchor with many contents would outgrow a shard. Its windows are counted one by one
+   instead, by a hash of the whole window.
 4. The repeated starts go back to their documents, and the bytes they cover are cut.
 
 Only narrow rows, examples and texts keyed by document are shuffled. Copies collapse
-before they meet, so a passage in a third of all documents costs a shard one example per
-distinct context.
+before they meet, so no suffix array grows with how often a passage occurs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -37,9 +38,12 @@ from tablelens.sources.feeds import read_table
 
 #: Bytes of distinct examples that one suffix array covers; bounds a task's memory.
 SHARD_BYTES = 6_000_000
+#: Bytes of examples of one anchor above which its windows are counted one by one.
+ANCHOR_BYTES = 250_000
 
 _RUNS = "row_key long, first int, starts int, anchor long, digest long"
-_EXAMPLES = "anchor long, digest long, starts int, content binary"
+_EXAMPLES = "anchor long, digest long, starts int, content binary, crowded boolean"
+_WINDOWS = "anchor long, digest long, at int, window long"
 _SHARED = "anchor long, digest long, low int, high int"
 # Only equality matters in a shard, so the two bytes that it needs as marks are swapped
 # with two that UTF-8 never uses.
@@ -71,13 +75,48 @@ def _cut_examples(batches: Iterator[pd.DataFrame], span: int) -> Iterator[pd.Dat
     """The bytes of each example that a document was chosen to give."""
     for batch in batches:
         rows = [
-            (anchor, digest, starts, data[first : first + starts + span - 1])
+            (anchor, digest, starts, data[first : first + starts + span - 1], crowded)
             for data, wanted in zip(batch["data"], batch["wanted"])
-            for first, starts, anchor, digest in (
-                (r["first"], r["starts"], r["anchor"], r["digest"]) for r in wanted
+            for first, starts, anchor, digest, crowded in (
+                (r["first"], r["starts"], r["anchor"], r["digest"], r["crowded"]) for r in wanted
             )
         ]
-        yield pd.DataFrame(rows, columns=["anchor", "digest", "starts", "content"])
+        yield pd.DataFrame(rows, columns=["anchor", "digest", "starts", "content", "crowded"])
+
+
+def _hash_windows(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """A hash of every window of each example."""
+    digest = xxhash.xxh3_64_intdigest
+    for batch in batches:
+        for low in range(0, len(batch), 1000):
+            part = batch.slice(low, 1000)
+            starts = part.column(2).to_numpy()
+            hashes = [
+                digest(view[a : a + span])
+                for view, n in zip((memoryview(c.as_buffer()) for c in part.column(3)), starts.tolist())
+                for a in range(n)
+            ]
+            at = np.arange(len(hashes)) - np.repeat(np.cumsum(starts) - starts, starts)
+            columns = [np.repeat(part.column(k).to_numpy(), starts) for k in (0, 1)]
+            columns += [at.astype(np.int32), np.array(hashes, np.uint64).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "digest", "at", "window"])
+
+
+def _shared_windows(examples: DataFrame, span: int) -> DataFrame:
+    """Runs of repeated starts in each example, by counting equal windows.
+
+    The windows of one example all differ, as each holds the anchor at another place.
+    """
+    windows = examples.select("anchor", "digest", "starts", "content").mapInArrow(partial(_hash_windows, span=span), _WINDOWS)
+    repeated = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window")
+    order = Window.partitionBy("anchor", "digest").orderBy("at")
+    return (
+        windows.join(repeated, ["anchor", "window"])
+        .select("anchor", "digest", "at", (F.col("at") - F.dense_rank().over(order)).alias("run"))
+        .groupBy("anchor", "digest", "run")
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+        .select("anchor", "digest", "low", "high")
+    )
 
 
 def shared_starts(contents: list[bytes], starts: list[int], span: int) -> list[np.ndarray]:
@@ -174,21 +213,30 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, span: int = 400) ->
     contents = runs.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "starts")).alias("example")
     )
-    several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
+    size = F.sum(F.col("example.starts") + (span - 1))
+    several = (
+        contents.groupBy("anchor")
+        .agg(F.count("*").alias("contents"), (size > ANCHOR_BYTES).alias("crowded"))
+        .where("contents > 1")
+        .select("anchor", "crowded")
+    )
     wanted = (
-        contents.join(several, "anchor", "left_semi")
+        contents.join(several, "anchor")
         .groupBy("example.row_key")
-        .agg(F.expr("collect_list(struct(example.first, example.starts, anchor, digest))").alias("wanted"))
+        .agg(F.expr("collect_list(struct(example.first, example.starts, anchor, digest, crowded))").alias("wanted"))
+    )
+    examples = staged(
+        rows.join(wanted, "row_key").select("data", "wanted").mapInPandas(partial(_cut_examples, span=span), _EXAMPLES),
+        "run-examples",
     )
-    shared = staged(
-        rows.join(wanted, "row_key")
-        .select("data", "wanted")
-        .mapInPandas(partial(_cut_examples, span=span), _EXAMPLES)
+    compared = (
+        examples.where("NOT crowded")
+        .select("anchor", "digest", "starts", "content")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInPandas(partial(_compare_examples, span=span), _SHARED),
-        "shared-runs",
+        .mapInPandas(partial(_compare_examples, span=span), _SHARED)
     )
+    shared = staged(compared.unionByName(_shared_windows(examples.where("crowded"), span)), "shared-runs")
     whole = contents.where("copies > 1").selectExpr("anchor", "digest", "0 AS low", "example.starts - 1 AS high")
     ranges = (
         runs.join(whole.unionByName(shared), ["anchor", "digest"])

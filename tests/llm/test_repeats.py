@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tablelens.llm import repeats
 from tablelens.llm.repeats import cut_repeats, repeated_passages
 from tablelens.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -66,6 +67,36 @@ def test_removal_matches_brute_force(spark):
         assert sum(r["b"] - r["a"] for r in got[i]["removed"]) == got[i]["n_bytes"] - len(kept)
 
 
+def test_a_phrase_in_many_surroundings_is_not_compared_in_one_task(spark, monkeypatch):
+    pick = random.Random(8)
+
+    def noise(n):
+        return "".join(pick.choices("abcdefghij é", k=n))
+
+    phrase, ends = noise(75), [noise(30) for _ in range(5)]
+    texts = [noise(pick.randint(20, 60)) + pick.choice(ends) + phrase + pick.choice(ends) + noise(40) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 2_000)
+    sizes = spark.sparkContext.accumulator(0)
+    compare = repeats._compare_examples
+
+    def counted(batches, span):
+        def seen():
+            for batch in batches:
+                largest = batch.groupby("anchor")["content"].agg(lambda c: sum(map(len, c))).max()
+                sizes.add(int(largest > 2_000))
+                yield batch
+
+        return compare(seen(), span)
+
+    monkeypatch.setattr(repeats, "_compare_examples", counted)
+    got = {r["id"]: bytes(r["kept"]) for r in cut_repeats(docs, "doc_id", "text", span=100).collect()}
+    expected = brute_force([t.encode() for t in texts], 100)
+    assert [got[i] for i in range(len(texts))] == expected
+    assert sum(map(len, expected)) < sum(len(t.encode()) for t in texts)
+    assert sizes.value == 0
+
+
 def test_repeated_rows_and_empty_tables(spark):
     text = "".join(chr(97 + i % 26) + str(i) for i in range(200))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text[::-1])], "doc_id long, text string")

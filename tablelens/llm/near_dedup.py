@@ -215,7 +215,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, "doc_id", "text")
-    dropped = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows are told apart by id and text, so null or shared ids neither save a near copy nor
+    drop another text. A null id counts as the largest.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    keyed = docs.withColumn("_row_key", key)
+    groups = near_duplicate_groups(keyed, "_row_key", "text")
+    dropped = groups.where("id != component").select(F.col("id").alias("_row_key")).distinct()
+    return keyed.join(dropped, "_row_key", "left_anti").select(docs.columns)

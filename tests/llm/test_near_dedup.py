@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tablelens.llm.components import components
-from tablelens.llm.near_dedup import BITS, choose_thresholds, fingerprint, group_bits, near_duplicate_groups, near_duplicates, similar_pairs
+from tablelens.llm.near_dedup import BITS, choose_thresholds, drop_near_duplicates, fingerprint, group_bits, near_duplicate_groups, near_duplicates, similar_pairs
 
 
 def smallest_reachable(nodes, links):
@@ -79,6 +79,15 @@ def test_groups_of_odd_rows(spark):
     assert near_duplicate_groups(docs.where("false"), "doc_id", "text").count() == 0
 
 
+def test_one_row_of_a_group_stays_whatever_the_ids(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(400)) for c in "vw")
+    rows = [(None, one), (None, one.upper()), (None, one.capitalize()), (3, two), (5, two.upper()), (5, "another text"), (None, two.capitalize())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 3 and {(3, two), (5, "another text")} < set(got)
+    assert [t.lower() for i, t in got if i is None] == [one]
+
+
 def test_query_over_documents(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     prints = {i: fingerprint(t) % (1 << BITS) for i, t in texts.items()}

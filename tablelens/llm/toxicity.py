@@ -6,7 +6,8 @@ of two vectors is the weight of the pair: two words that are harmless alone can
 together.
 
 The model is fitted on a bounded sample of labelled rows, as many at every corpus size.
-Terms that tell the classes apart are chosen there; all texts are then scored in place.
+Terms that tell the classes apart, alone or in a pair, are chosen there; all texts are then
+scored in place.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ from tablelens.sources.feeds import read_table
 
 #: Labelled documents that the model is fitted on: all, or the first by a hash of their id.
 SAMPLE_ROWS = 12_000
-TERMS = 2048  # chosen at most
+TERMS = 2048  # chosen at most for what they say alone
+#: The most frequent terms, whose pairs are tested, and how much more than either term a pair
+#: must say; among half a million pairs, chance hardly gives as much.
+PAIRED, PAIR_GAIN = 1024, 30.0
 FACTORS = 8
 EPOCHS = 40
 THRESHOLD = 0.7
@@ -107,20 +111,49 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def choose_terms(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: int = TERMS) -> np.ndarray:
-    """The terms whose presence says most about the label, by the log-likelihood ratio."""
-    distinct, where = np.unique(terms, return_inverse=True)
-    n1, n0 = toxic.sum(), (1 - toxic).sum()
-    in1 = np.bincount(where, toxic[rows], len(distinct))
-    in0 = np.bincount(where, 1 - toxic[rows], len(distinct))
+def label_ratio(in1: np.ndarray, in0: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    """Log-likelihood ratio of what occurs in ``in1`` of ``n1`` toxic and ``in0`` of ``n0`` other texts."""
 
     def part(seen, expected):
         return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
 
     share = (in1 + in0) / max(n1 + n0, 1)
-    ratio = 2 * sum(part(a, n * share) + part(n - a, n * (1 - share)) for a, n in ((in1, n1), (in0, n0)))
+    return 2 * sum(part(a, n * share) + part(n - a, n * (1 - share)) for a, n in ((in1, n1), (in0, n0)))
+
+
+def paired_terms(rows: np.ndarray, where: np.ndarray, toxic: np.ndarray, count: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Numbers of the frequent terms that say clearly more in a pair than either does alone."""
+    frequent = np.argsort(-count, kind="stable")[:PAIRED]
+    place = np.full(len(count), -1)
+    place[frequent] = np.arange(len(frequent))
+    keep = place[where] >= 0
+    rows, at = rows[keep], place[where[keep]]
+    order = np.argsort(rows, kind="stable")
+    rows, at = rows[order], at[order]
+    together = np.zeros((2, len(frequent), len(frequent)), np.float32)
+    for low in range(0, len(toxic), 1000):
+        a, b = np.searchsorted(rows, [low, low + 1000])
+        has = np.zeros((min(1000, len(toxic) - low), len(frequent)), np.float32)
+        has[rows[a:b] - low, at[a:b]] = 1
+        for label in (0, 1):
+            own = has[toxic[low : low + 1000] == label]
+            together[label] += own.T @ own
+    alone, found = ratio[frequent], np.zeros(len(frequent), bool)
+    for k in range(len(frequent)):
+        pair = label_ratio(together[1, k].astype(float), together[0, k].astype(float), toxic.sum(), (1 - toxic).sum())
+        found[k] = (pair > np.maximum(alone, alone[k]) + PAIR_GAIN).any()
+    return frequent[found]
+
+
+def choose_terms(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: int = TERMS) -> np.ndarray:
+    """The terms whose presence says most about the label, and those that do so in pairs."""
+    distinct, where = np.unique(terms, return_inverse=True)
+    in1 = np.bincount(where, toxic[rows], len(distinct))
+    in0 = np.bincount(where, 1 - toxic[rows], len(distinct))
+    ratio = label_ratio(in1, in0, toxic.sum(), (1 - toxic).sum())
     best = np.argsort(-ratio, kind="stable")[:most]
-    return np.sort(distinct[best[(ratio[best] > 6.6) & (in1 + in0 > 1)[best]]])
+    best = best[(ratio[best] > 6.6) & (in1 + in0 > 1)[best]]
+    return distinct[np.union1d(best, paired_terms(rows, where, toxic, in1 + in0, ratio))]
 
 
 def fit(

@@ -20,8 +20,8 @@ def test_pairs_that_no_sum_of_weights_separates():
         toxic.append(float(insult != group))  # exclusive or: no linear model passes 75 %
     rows, terms = text_terms(pa.array(texts))
     labels = np.array(toxic)
-    # neither term alone says anything, so their choice is not left to the labels
-    model = fit(2000, rows[rows < 2000], terms[rows < 2000], labels[:2000], chosen=np.unique(terms))
+    # neither term alone says anything, so they must be chosen as a pair
+    model = fit(2000, rows[rows < 2000], terms[rows < 2000], labels[:2000])
     scores = model.score(3000, *text_terms(pa.array(texts), model.terms))
     assert ((scores[2000:] > 0.5) == labels[2000:]).mean() > 0.97
 

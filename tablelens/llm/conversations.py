@@ -13,11 +13,11 @@ the same place and role more cheaply.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from collections import deque
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,7 +45,7 @@ def fault_of(text: str, repeated: bool) -> str:
     return "" if words[-1] in ".!?" else "truncated"
 
 
-def search(turns: list[tuple[str, str]], ways: dict[str, tuple[int, str]], last: bool) -> dict[str, tuple[int, str]]:
+def search(turns: Sequence[tuple[str, str]], ways: dict[str, tuple[int, str]], last: bool) -> dict[str, tuple[int, str]]:
     """Extend ``ways`` over ``turns``, pairs of a role's initial and a fault.
 
     ``ways`` has the best (cost, edits) that end in each role. Returns the same after
@@ -85,6 +85,12 @@ def search(turns: list[tuple[str, str]], ways: dict[str, tuple[int, str]], last:
     return {"end": best} if last else reached[-1]
 
 
+@functools.lru_cache(1 << 16)
+def _search_once(turns: tuple, ways: tuple, last: bool) -> dict[str, tuple[int, str]]:
+    """``search``, remembered: most conversations are built like many others."""
+    return search(turns, dict(ways), last)
+
+
 class _Conversation:
     """One conversation while its turns stream by in order.
 
@@ -122,7 +128,7 @@ class _Conversation:
         yield from self._search(last=True)
 
     def _search(self, last: bool) -> Iterator[tuple[str, str, str]]:
-        self.ways = search(self.segment, self.ways, last)
+        self.ways = _search_once(tuple(self.segment), tuple(self.ways.items()), last)
         self.segment = []
         settled = os.path.commonprefix([edits for _, edits in self.ways.values()])
         self.ways = {role: (cost, edits[len(settled) :]) for role, (cost, edits) in self.ways.items()}
@@ -242,7 +248,7 @@ def repaired_turns(turns: DataFrame, id_col: str, turn_col: str, role_col: str,
     conversation passes through one task, a few turns at a time.
     """
     ordered = _in_order(turns, id_col, turn_col, role_col, text_col)
-    return ordered.mapInArrow(partial(_write, rows=_turn_rows, schema=_TURNS), "id long, place long, edit string, role string, text string")
+    return ordered.mapInArrow(functools.partial(_write, rows=_turn_rows, schema=_TURNS), "id long, place long, edit string, role string, text string")
 
 
 def conversation_repairs(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
@@ -255,4 +261,4 @@ def conversation_repairs(turns: DataFrame, id_col: str, turn_col: str, role_col:
     """
     ordered = _in_order(turns, id_col, turn_col, role_col, text_col)
     counts = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long"
-    return ordered.mapInArrow(partial(_write, rows=_report_rows, schema=_REPORT), f"id long, {counts}, audit string, repaired_sha256 string")
+    return ordered.mapInArrow(functools.partial(_write, rows=_report_rows, schema=_REPORT), f"id long, {counts}, audit string, repaired_sha256 string")

@@ -1,60 +1,30 @@
 """Cumulative sums over an ordered column that scale past a single task.
 
 A window ordered over a whole table (``Window.orderBy(v)`` with no partition), or
-over one hot group, runs in one task. ``prefix_sums`` instead splits the order
-column into value ranges ("buckets") whose bounds come from approximate quantiles,
-so each bucket is a separate window partition:
+over one hot group, runs in one task. ``prefix_sums`` instead has Spark deal the rows
+out by ranges of the order column and keeps the number of the range ("bucket"), so each
+bucket is a separate window partition:
 
 1. bucket totals: one small row per (group, bucket);
 2. bucket offsets: a cumulative sum over those few totals;
 3. within-bucket cumulative sums, one window partition per (group, bucket);
 4. cumulative sum = offset of the bucket + sum within the bucket.
 
-Equal values always fall in the same bucket, so RANGE semantics (ties share a
-total) hold. The only data brought to the driver is the list of bucket bounds, whose
-length is the ``buckets`` parameter.
+A group has each value once, so RANGE semantics (ties share a total) hold. No data is
+brought to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.scratch import scratch_root
 
-DEFAULT_BUCKETS = 512
-
-
-def bucket_bounds(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCKETS) -> list:
-    """Sorted distinct approximate quantiles of ``order_col`` that split it into ranges.
-
-    One small aggregation job; only its single row reaches the driver.
-    """
-    probs = [i / buckets for i in range(1, buckets)] if buckets > 1 else [0.5]
-    row = df.agg(
-        F.percentile_approx(F.col(order_col), probs, 10 * max(buckets, 2)).alias("b"),
-    ).first()
-    bounds = row["b"] if buckets > 1 else None
-    return sorted(set(b for b in (bounds or []) if b is not None and b == b))
-
-
-def bucket_of(value: Column, bounds: Sequence) -> Column:
-    """Index of the range holding ``value``: the number of bounds strictly below it.
-
-    Built as a balanced tree of comparisons, so each row does log2(len(bounds)) of
-    them inside generated code.
-    """
-
-    def build(lo: int, hi: int) -> Column:
-        # Bounds[lo:hi] decide between indexes lo .. hi.
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value > F.lit(bounds[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(bounds))
+#: Number of ranges; by default there are as many as the data's size asks for.
+DEFAULT_BUCKETS: int | None = None
 
 
 def prefix_sums(
@@ -62,7 +32,7 @@ def prefix_sums(
     order_col: str,
     amount_cols: Sequence[str],
     partition_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add ``cum_<a>`` (sum of ``a`` over rows of the same group whose ``order_col``
     is at most this row's) and ``total_<a>`` (sum over the whole group).
@@ -70,15 +40,14 @@ def prefix_sums(
     ``df`` must hold at most one row per (group, order value), as a histogram does,
     and no NULL order values. Group columns may be NULL; NULL is a group.
 
-    The histogram is checkpointed to the session's (shared) checkpoint folder
-    first, so measuring it and using it read that small table instead of
-    recomputing it from the data twice.
+    The histogram with its buckets is checkpointed to the session's (shared) checkpoint
+    folder first, so that both uses of it see the same ranges.
     """
     parts = list(partition_cols)
     scratch_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    bounds = bucket_bounds(df, order_col, buckets)
-    with_bucket = df.withColumn("_bucket", bucket_of(F.col(order_col), bounds))
+    by = [F.col(c) for c in (order_col, *parts)]
+    ranged = df.repartitionByRange(*by) if buckets is None else df.repartitionByRange(buckets, *by)
+    with_bucket = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
     totals = with_bucket.groupBy(*parts, "_bucket").agg(
         *[F.sum(a).alias(f"_bt_{a}") for a in amount_cols]

@@ -28,7 +28,7 @@ def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float] = (0.5, 0.9, 0.99),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Nearest-rank quantiles over the non-NULL values of ``value``; one row.
 

@@ -28,7 +28,7 @@ def rank_keys(
     df: DataFrame,
     value: str,
     partition_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One row per distinct (group, value), NULL values included, with ``_greater``
     (rows of the group with a strictly higher value; for a NULL value, every
@@ -80,7 +80,7 @@ def rank_desc(
     value: str,
     partition_cols: Sequence[str] = (),
     out: str = "rank",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """SQL ``rank()`` by ``value`` descending, NULLs last: 1 + rows with a higher value.
 
@@ -94,7 +94,7 @@ def rank_desc(
 
 
 def _rank_parts(
-    df: DataFrame, value: str, partition_cols: Sequence[str], buckets: int
+    df: DataFrame, value: str, partition_cols: Sequence[str], buckets: int | None
 ) -> DataFrame:
     parts = list(partition_cols)
     keys = rank_keys(df, value, parts, buckets)
@@ -107,7 +107,7 @@ def row_number_desc(
     partition_cols: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
     out: str = "row_number",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     slot_rows: int = DEFAULT_SLOT_ROWS,
 ) -> DataFrame:
     """SQL ``row_number()`` by ``value`` descending, NULLs last.
@@ -145,7 +145,7 @@ def running_total(
     value: str,
     partition_cols: Sequence[str] = (),
     out: str = "running_total",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Sum of ``value`` over rows of the same group whose value is at most this row's.
 

@@ -60,12 +60,13 @@ def csv_sink(df: DataFrame, path: str, null_value: str | None = None, single_fil
     writer.csv(path)
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
+def text_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """One row per line of the text files at ``path``, blank lines included.
 
-    Lines end at a newline alone, so a carriage return stays in its line.
+    Lines end at a newline alone, so a carriage return stays in its line. ``recursive``
+    also reads files in folders below.
     """
-    return spark.read.option("lineSep", "\n").text(path)
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive).text(path)
 
 
 def text_sink(lines: DataFrame, path: str) -> None:

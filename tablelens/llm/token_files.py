@@ -162,8 +162,10 @@ def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def file_digests(files: DataFrame) -> DataFrame:
-    """Read listed files back: ``id``, ``start``, ``n_tokens``, ``ids_crc32`` per document."""
-    spread = files.select("path", "start").repartition(F.col("path"))
+    """Read listed files back, each in a task of its own: ``id``, ``start``, ``n_tokens``,
+    ``ids_crc32`` per document."""
+    # a given number of partitions is not merged, however short the list
+    spread = files.repartitionByRange(max(1, files.count()), "part").select("path", "start")
     return spread.mapInArrow(_digest_files, _DIGESTS)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_letters(word: str) -> bool:
+    """Whether the tokenizer sees only letters. It first splits some letters into a letter and
+    a mark, and such a mark joins the punctuation after it."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Ids of texts, with the ids of words seen before kept in memory."""
 
@@ -63,7 +70,7 @@ class WordEncoder:
         letters, others, joined = {}, {}, []
         for word in words:
             core = word.rstrip(_MARKS)
-            if not core.isalpha():
+            if not _is_letters(core):
                 others[word] = None
                 continue
             tail = word[len(core) :]

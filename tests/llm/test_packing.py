@@ -31,6 +31,13 @@ def test_word_ids_equal_those_of_whole_texts(sf0001):
     assert got == library_ids(texts)
 
 
+def test_every_letter_before_punctuation():
+    letters = [chr(c) for c in range(0x80, 0x20000) if chr(c).isalpha()]
+    texts = [" ".join(f"a{c}{mark} {c}b{c}, {c}" for c in letters[at : at + 500]) for at in range(0, len(letters), 500) for mark in ",."]
+    got = [ids.tolist() for ids in encoded_texts(pa.array(texts), vocabulary_path())]
+    assert got == library_ids(texts)
+
+
 def test_plans_are_tight_and_complete():
     pick = random.Random(8)
     for trial in range(60):

@@ -9,8 +9,8 @@ place, in the same document or another. Strings never cross documents.
 3. Where one anchor has runs of different content, one example of each goes to a shard.
    There a suffix array (induced sorting) and its permuted common prefixes show which
    windows are shared.
-   An anchor with many contents would outgrow a shard. Its windows are counted one by one
-   instead, by a hash of the whole window.
+   An anchor with many contents would outgrow a shard. Its runs get longer keys first: a
+   window holds half of its other bytes before or after the anchor.
 4. The repeated starts go back to their documents, and the bytes they cover are cut.
 
 Only narrow rows, examples and texts keyed by document are shuffled. Copies collapse
@@ -20,30 +20,30 @@ before they meet, so no suffix array grows with how often a passage occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tablelens.llm.anchors import window_runs
+from tablelens.llm.anchors import GRAM, gram_hashes, window_runs
 from tablelens.llm.staging import staged
 from tablelens.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tablelens.sources.feeds import read_table
 
 #: Bytes of distinct examples that one suffix array covers; bounds a task's memory.
 SHARD_BYTES = 6_000_000
-#: Bytes of examples of one anchor above which its windows are counted one by one.
-ANCHOR_BYTES = 250_000
+#: Bytes of examples that one key may bring to a shard. Beyond them it is lengthened.
+GROUP_BYTES = 250_000
 
 _RUNS = "row_key long, first int, starts int, anchor long, digest long"
 _EXAMPLES = "anchor long, digest long, starts int, content binary, crowded boolean"
-_WINDOWS = "anchor long, digest long, at int, window long"
+_PARTS = "key long, part long, anchor long, digest long, base int, starts int, at int, gram int, content binary"
 _SHARED = "anchor long, digest long, low int, high int"
 # Only equality matters in a shard, so the two bytes that it needs as marks are swapped
 # with two that UTF-8 never uses.
@@ -84,39 +84,64 @@ def _cut_examples(batches: Iterator[pd.DataFrame], span: int) -> Iterator[pd.Dat
         yield pd.DataFrame(rows, columns=["anchor", "digest", "starts", "content", "crowded"])
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    """A hash of every window of each example."""
+def longer_grams(starts: int, at: int, gram: int, span: int) -> list[tuple[int, int, int, int, int]]:
+    """Split a run whose windows all hold the ``gram`` bytes at ``at`` by what else they hold.
+
+    A window holds at least half of its other bytes before or after them. Returns (side, first
+    window, number of windows, place in the new run, length) of the longer strings that the
+    windows of either part have in common. Equal windows fall into equal parts.
+    """
+    before = (span - gram + 1) // 2
+    left = max(0, min(starts, at - before + 1))
+    parts = [(0, 0, left, at - before, gram + before)] if left else []
+    return parts + ([(1, left, starts - left, at - left, span - before + 1)] if left < starts else [])
+
+
+def _lengthen(batches: Iterator[pa.RecordBatch], span: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Runs with longer keys: each example is split in two at most."""
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
-        for low in range(0, len(batch), 1000):
-            part = batch.slice(low, 1000)
-            starts = part.column(2).to_numpy()
-            hashes = [
-                digest(view[a : a + span])
-                for view, n in zip((memoryview(c.as_buffer()) for c in part.column(3)), starts.tolist())
-                for a in range(n)
-            ]
-            at = np.arange(len(hashes)) - np.repeat(np.cumsum(starts) - starts, starts)
-            columns = [np.repeat(part.column(k).to_numpy(), starts) for k in (0, 1)]
-            columns += [at.astype(np.int32), np.array(hashes, np.uint64).view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "digest", "at", "window"])
-
-
-def _shared_windows(examples: DataFrame, span: int) -> DataFrame:
-    """Runs of repeated starts in each example, by counting equal windows.
-
-    The windows of one example all differ, as each holds the anchor at another place.
+        rows = []
+        for r in batch.to_pylist():
+            content, at = r["content"], r["at"]
+            if at is None:  # the anchor's place is known by its hash
+                hashes = gram_hashes(np.frombuffer(content, np.uint8)).view(np.int64)
+                at = r["starts"] - 1 + int((hashes[r["starts"] - 1 :] == r["anchor"]).argmax())
+            for side, low, n, place, gram in longer_grams(r["starts"], at, r["gram"], span):
+                part = content[low : low + n + span - 1]
+                key, whole = digest(part[place : place + gram], side), digest(part)
+                same = {"anchor": r["anchor"], "digest": r["digest"], "base": r["base"] + low}
+                rows.append(
+                    same | {"key": key - (1 << 63), "part": whole - (1 << 63), "starts": n, "at": place, "gram": gram, "content": part}
+                )
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _shared_in_crowds(examples: DataFrame, span: int) -> DataFrame:
+    """Runs of repeated starts in examples whose anchor has too many for one shard.
+
+    Their keys are lengthened until each group of examples with one key is small enough to be
+    compared. Examples that become equal on the way are repeated as a whole. At last a key is
+    a whole window, so every group ends.
     """
-    windows = examples.select("anchor", "digest", "starts", "content").mapInArrow(partial(_hash_windows, span=span), _WINDOWS)
-    repeated = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window")
-    order = Window.partitionBy("anchor", "digest").orderBy("at")
-    return (
-        windows.join(repeated, ["anchor", "window"])
-        .select("anchor", "digest", "at", (F.col("at") - F.dense_rank().over(order)).alias("run"))
-        .groupBy("anchor", "digest", "run")
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
-        .select("anchor", "digest", "low", "high")
-    )
+    lengthen = partial(_lengthen, span=span, schema=to_arrow_schema(StructType.fromDDL(_PARTS)))
+    fresh = examples.selectExpr("anchor", "digest", "0 AS base", "starts", "CAST(NULL AS INT) AS at", f"{GRAM} AS gram", "content")
+    found = []
+    while not fresh.isEmpty():
+        parts = staged(fresh.mapInArrow(lengthen, _PARTS), "longer-keys")
+        one = F.struct("anchor", "digest", "base", "starts", "at", "gram", "content")
+        contents = staged(parts.groupBy("key", "part").agg(F.count("*").alias("copies"), F.any_value(one).alias("one")), "longer-key-contents")
+        repeated = contents.where("copies > 1").select("key", "part")
+        found.append(parts.join(repeated, ["key", "part"], "left_semi").selectExpr("anchor", "digest", "base AS low", "base + starts - 1 AS high"))
+        crowded = (F.sum(F.octet_length("one.content")) > GROUP_BYTES).alias("crowded")
+        several = contents.groupBy("key").agg(F.count("*").alias("contents"), crowded).where("contents > 1").select("key", "crowded")
+        groups = contents.join(several, "key")
+        compared = _compared(groups.where("NOT crowded").selectExpr("key AS anchor", "part AS digest", "one.starts", "one.content"), span)
+        single = contents.where("copies = 1").selectExpr("key", "part", "one.anchor", "one.digest", "one.base")
+        shared = compared.selectExpr("anchor AS key", "digest AS part", "low", "high")
+        found.append(shared.join(single, ["key", "part"]).selectExpr("anchor", "digest", "base + low AS low", "base + high AS high"))
+        fresh = groups.where("crowded").select("one.*")
+    return reduce(DataFrame.unionByName, found, examples.sparkSession.createDataFrame([], _SHARED))
 
 
 def shared_starts(contents: list[bytes], starts: list[int], span: int) -> list[np.ndarray]:
@@ -159,6 +184,16 @@ def _compare_examples(batches: Iterator[pd.DataFrame], span: int) -> Iterator[pd
         yield flush()
 
 
+def _compared(examples: DataFrame, span: int) -> DataFrame:
+    """Runs of repeated starts, from suffix arrays over whole groups of examples."""
+    return (
+        examples.select("anchor", "digest", "starts", "content")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInPandas(partial(_compare_examples, span=span), _SHARED)
+    )
+
+
 def _cut(data: bytes, ranges: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:
     """``data`` without the union of ``ranges`` (from, to), and that union in order."""
     if not ranges:
@@ -216,7 +251,7 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, span: int = 400) ->
     size = F.sum(F.col("example.starts") + (span - 1))
     several = (
         contents.groupBy("anchor")
-        .agg(F.count("*").alias("contents"), (size > ANCHOR_BYTES).alias("crowded"))
+        .agg(F.count("*").alias("contents"), (size > GROUP_BYTES).alias("crowded"))
         .where("contents > 1")
         .select("anchor", "crowded")
     )
@@ -229,14 +264,8 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, span: int = 400) ->
         rows.join(wanted, "row_key").select("data", "wanted").mapInPandas(partial(_cut_examples, span=span), _EXAMPLES),
         "run-examples",
     )
-    compared = (
-        examples.where("NOT crowded")
-        .select("anchor", "digest", "starts", "content")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInPandas(partial(_compare_examples, span=span), _SHARED)
-    )
-    shared = staged(compared.unionByName(_shared_windows(examples.where("crowded"), span)), "shared-runs")
+    crowds = _shared_in_crowds(examples.where("crowded"), span)
+    shared = staged(_compared(examples.where("NOT crowded"), span).unionByName(crowds), "shared-runs")
     whole = contents.where("copies > 1").selectExpr("anchor", "digest", "0 AS low", "example.starts - 1 AS high")
     ranges = (
         runs.join(whole.unionByName(shared), ["anchor", "digest"])
@@ -257,7 +286,10 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, span: int = 400) ->
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the removal of repeated 400-byte strings leaves of each document."""
+    """What the removal of repeated 400-byte strings leaves of each document.
+
+    ``has_repeats`` tells whether anything was removed.
+    """
     cut = cut_repeats(read_table(spark, data_dir, "documents"), "doc_id", "text")
     return cut.select(
         F.col("id").alias("doc_id"),
@@ -265,4 +297,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )

@@ -1,12 +1,12 @@
 """Repeated byte strings: suffix arrays and the whole removal against brute force."""
 
+import hashlib
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tablelens.llm import repeats
-from tablelens.llm.repeats import cut_repeats, repeated_passages
+from tablelens.llm.repeats import cut_repeats, longer_grams, repeated_passages
 from tablelens.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
@@ -31,7 +31,8 @@ def test_suffix_array_and_prefixes_match_plain_sorting():
             assert before[i] == j and shared[i] == _common(text[i:].tolist(), text[j:].tolist())
 
 
-def brute_force(texts: list[bytes], span: int) -> list[bytes]:
+def marked(texts: list[bytes], span: int) -> list[np.ndarray]:
+    """For each text, which bytes a repeated string covers."""
     seen: dict[bytes, int] = {}
     for t in texts:
         for i in range(len(t) - span + 1):
@@ -42,10 +43,28 @@ def brute_force(texts: list[bytes], span: int) -> list[bytes]:
         for i in range(len(t) - span + 1):
             if seen[t[i : i + span]] > 1:
                 gone[i : i + span] = True
-        out.append(np.frombuffer(t, np.uint8)[~gone].tobytes())
+        out.append(gone)
     return out
 
 
+def brute_force(texts: list[bytes], span: int) -> list[bytes]:
+    return [np.frombuffer(t, np.uint8)[~gone].tobytes() for t, gone in zip(texts, marked(texts, span))]
+
+
+def runs_cut(texts: list[bytes], span: int) -> list[int]:
+    return [int(np.diff(gone.astype(int), prepend=0).clip(0).sum()) for gone in marked(texts, span)]
+
+
+def test_longer_grams_cover_each_window_once():
+    for span, gram in ((400, 64), (100, 64), (100, 99), (80, 73)):
+        for starts in range(1, span - gram + 2):
+            for at in range(starts - 1, span - gram + 1):
+                parts = longer_grams(starts, at, gram, span)
+                assert [w for _, low, n, *_ in parts for w in range(low, low + n)] == list(range(starts))
+                for _, low, n, place, length in parts:
+                    assert gram < length <= span and n - 1 <= place and place + length <= span
+
+
 def test_removal_matches_brute_force(spark):
     pick = random.Random(7)
     words = ["alpha", "beta", "gamma", "déjà", "vu", "\x00", "\x01", "\n"]
@@ -76,7 +95,7 @@ def test_a_phrase_in_many_surroundings_is_not_compared_in_one_task(spark, monkey
     phrase, ends = noise(75), [noise(30) for _ in range(5)]
     texts = [noise(pick.randint(20, 60)) + pick.choice(ends) + phrase + pick.choice(ends) + noise(40) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 2_000)
     sizes = spark.sparkContext.accumulator(0)
     compare = repeats._compare_examples
 
@@ -107,9 +126,11 @@ def test_repeated_rows_and_empty_tables(spark):
 
 def test_query_over_documents(spark, sf0001):
     out = repeated_passages(spark, sf0001)
-    assert out.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert out.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
     texts = [(r.doc_id, (r.text or "").encode()) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     kept = dict(zip((i for i, _ in texts), brute_force([t for _, t in texts], 400)))
     got = {r["doc_id"]: r for r in out.collect()}
     assert {i: r["n_bytes"] - r["n_removed"] for i, r in got.items()} == {i: len(k) for i, k in kept.items()}
-    assert out.where(F.col("n_removed") < F.col("n_spans") * 400).count() == 0
+    assert {i: r["kept_sha256"] for i, r in got.items()} == {i: hashlib.sha256(k).hexdigest() for i, k in kept.items()}
+    assert {i: r["n_spans"] for i, r in got.items()} == dict(zip((i for i, _ in texts), runs_cut([t for _, t in texts], 400)))
+    assert all(r["has_repeats"] == (r["n_removed"] > 0) for r in got.values())

@@ -7,7 +7,10 @@ takes its master and resources from the submit command or Spark's defaults.
     python -m tablelens word-count SRC DST [--format text|parquet]
     python -m tablelens raw-word-count SRC DST [--format text|parquet]
     python -m tablelens sensor-profile DATA_DIR DST
+    python -m tablelens sensor-csv-reports SRC DST
     python -m tablelens leaderboard DATA_DIR
+    python -m tablelens score-folder FOLDER TABLE
+    python -m tablelens warehouse-reports DATA_DIR DATABASE DST
 
 The exit status is 2 when an input path is missing and 1 when the job fails.
 """
@@ -35,6 +38,16 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("dst")
     lb = sub.add_parser("leaderboard", help="load the score files, print the top ten students")
     lb.add_argument("data_dir")
+    x = sub.add_parser("sensor-csv-reports", help="calendar, wind, pollution and correlation reports of a sensor CSV file")
+    x.add_argument("src")
+    x.add_argument("dst")
+    f = sub.add_parser("score-folder", help="load day folders of score files into a table, print its top ten students")
+    f.add_argument("src")
+    f.add_argument("table")
+    w = sub.add_parser("warehouse-reports", help="load the staff and sales tables and save all reports on them")
+    w.add_argument("data_dir")
+    w.add_argument("database")
+    w.add_argument("dst")
     return p
 
 
@@ -73,6 +86,25 @@ def main(argv: list[str] | None = None) -> int:
 
             for row in daily_leaderboard_job(spark, args.data_dir).collect():
                 print(f"{row.student_id}\t{row.student_name}\t{row.avg_score}")
+        elif args.job == "sensor-csv-reports":
+            from tablelens.plans.jobs import explore_sensor_csv
+
+            explore_sensor_csv(spark, args.src, args.dst)
+        elif args.job == "score-folder":
+            from tablelens.plans.score_folders import load_score_folder
+            from tablelens.plans.scores import top_by_average
+
+            totals = load_score_folder(spark, args.src, args.table).selectExpr("count(*)", "sum(n_rows)", "sum(n_scores)").first()
+            print("files: {}, rows: {}, scores: {}".format(*totals))
+            for row in top_by_average(spark.table(args.table)).collect():
+                print(f"{row.student_id}\t{row.student_name}\t{row.avg_score}")
+        elif args.job == "warehouse-reports":
+            from tablelens.plans.warehouse import run_all_reports
+
+            rows = run_all_reports(spark, args.data_dir, args.database, args.dst).collect()
+            for row in rows:
+                print(f"{row.report}: {row.error or f'{row.n_rows} rows'}")
+            return int(any(row.error for row in rows))
     except Exception as exc:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1

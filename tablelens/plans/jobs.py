@@ -6,6 +6,8 @@ scheduled on its own (see ``python -m tablelens --help``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,6 +16,7 @@ from tablelens.functions.calendar import season_label
 from tablelens.operators.statistics import correlation_columns
 from tablelens.plans import readings as R
 from tablelens.scratch import new_scratch_dir
+from tablelens.sources.catalog import stage
 from tablelens.sources.feeds import AIR_READINGS_SCHEMA, MEASUREMENT_COLUMNS, SENSOR_CSV_COLUMNS, table_path
 from tablelens.sources.files import csv_scan, csv_sink, rename_columns
 
@@ -184,3 +187,52 @@ def run_sensor_exploration(spark: SparkSession, data_dir: str, dst: str) -> Data
 def sensor_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the readings feed into a new folder; list the sections written."""
     return run_sensor_exploration(spark, data_dir, new_scratch_dir(spark, "sensor_profile"))
+
+
+# ---------------------------------------------------------------- exploration from the sensor's CSV
+
+
+def explore_sensor_csv(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Calendar, wind, heavy-pollution and correlation reports of a sensor CSV file alone.
+
+    The file is parsed once. Each section becomes a report of its own, a Parquet folder below
+    ``dst``. Returns them together: ``section``, ``item`` (the group as text, a missing part as NA),
+    ``value`` and ``n``.
+    """
+    columns = ["year", "month", "hour", "cbwd", "pm25", *R.WEATHER_FEATURES]
+    feed = stage(spark, read_feed(spark, src).select(columns), new_scratch_dir(spark, "sensor_rows"))
+    cube = stage(spark, calendar_cube(feed).withColumn("season", season_label("month")), new_scratch_dir(spark, "sensor_cube"))
+
+    def means(*keys: str) -> DataFrame:
+        item = F.concat_ws("-", *[F.coalesce(F.col(k).cast("string"), F.lit("NA")) for k in keys])
+        return cube_means(cube, list(keys), True).select(item.alias("item"), F.col("avg_pm25").alias("value"), "n")
+
+    def weather(row: DataFrame, prefix: str, n: str) -> DataFrame:
+        names = {v: k for k, v in SENSOR_CSV_COLUMNS.items()}
+        items = [F.struct(F.lit(names[c]).alias("item"), F.col(f"{prefix}{c}").alias("value"), F.col(n).alias("n")) for c in R.WEATHER_FEATURES]
+        return row.select(F.inline(F.array(*items)))
+
+    related = feed.agg(F.count("*").alias("rows"), *correlation_columns("pm25", R.WEATHER_FEATURES, "zero", "corr_"))
+    sections = {
+        "year_month": means("year", "month"), "month": means("month"), "season": means("season"), "hour": means("hour"), "wind": means("cbwd"),
+        "heavy": weather(R.heavy_weather(feed), "mean_", "count"), "correlation": weather(related, "corr_", "rows"),
+    }
+    saved = [stage(spark, rows, f"{dst}/{name}").select(F.lit(name).alias("section"), "item", "value", "n") for name, rows in sections.items()]
+    return reduce(DataFrame.unionByName, saved)
+
+
+SENSOR_CSV_EXPLORATION_SQL = f"""
+WITH g AS (
+  SELECT *, {R.SEASON_SQL} AS season, coalesce(year::TEXT, 'NA') AS y, coalesce(month::TEXT, 'NA') AS m FROM air_readings
+),
+heavy AS ({R.HEAVY_POLLUTION_PROFILE_SQL}),
+related AS ({R.PM25_CORRELATIONS_SQL}),
+total AS (SELECT count(*) AS n FROM air_readings)
+SELECT 'year_month' AS section, y || '-' || m AS item, avg(pm25) AS value, count(*) AS n FROM g GROUP BY ALL
+UNION ALL SELECT 'month', m, avg(pm25), count(*) FROM g GROUP BY ALL
+UNION ALL SELECT 'season', season, avg(pm25), count(*) FROM g GROUP BY ALL
+UNION ALL SELECT 'hour', coalesce(hour::TEXT, 'NA'), avg(pm25), count(*) FROM g GROUP BY ALL
+UNION ALL SELECT 'wind', coalesce(cbwd, 'NA'), avg(pm25), count(*) FROM g GROUP BY ALL
+UNION ALL SELECT 'heavy', unnest(['TEMP', 'DEWP', 'PRES', 'Iws']), unnest([mean_temp, mean_dewp, mean_pres, mean_iws]), count FROM heavy
+UNION ALL SELECT 'correlation', unnest(['TEMP', 'DEWP', 'PRES', 'Iws']), unnest([corr_temp, corr_dewp, corr_pres, corr_iws]), n FROM related, total
+"""

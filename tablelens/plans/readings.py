@@ -407,14 +407,13 @@ def pm25_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(readings(spark, data_dir), "pm25", (0.5, 0.9, 0.99), relative_error=0.001)
 
 
-def heavy_pollution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean weather and row count over readings at or above the exact PM2.5 p99.
+def heavy_weather(df: DataFrame) -> DataFrame:
+    """Mean weather and row count over the readings ``df`` at or above their exact PM2.5 p99.
 
     The threshold is a scalar subquery, so the filter and the means run in the same
     job as ordinary Spark stages; the source estimated it with a 1% rank error,
     which can make it the maximum, so the exact nearest-rank value is used.
     """
-    df = readings(spark, data_dir)
     q = exact_quantiles(df, "pm25", (0.99,)).select("p99").scalar()
     heavy = df.where(F.col("pm25") >= q)
     return heavy.agg(
@@ -426,6 +425,11 @@ def heavy_pollution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def heavy_pollution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weather during the heaviest pollution of the feed."""
+    return heavy_weather(readings(spark, data_dir))
+
+
 HEAVY_POLLUTION_PROFILE_SQL = """
 WITH q AS (SELECT quantile_disc(pm25, 0.99) AS p99 FROM air_readings)
 SELECT avg(temp) AS mean_temp, avg(dewp) AS mean_dewp, avg(pres) AS mean_pres,

@@ -8,14 +8,16 @@ folder, so repeated or concurrent runs never see one another's rows.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.plans import sales, staff
 from tablelens.plans.sales import revenue_per_product
 from tablelens.plans.staff import salary_stats
 from tablelens.scratch import new_scratch_dir, unique_name
-from tablelens.sources.catalog import append_rows, create_database, create_table, describe_columns
-from tablelens.sources.feeds import DEPTS_SCHEMA, PRODUCT_SALES_SCHEMA, STAFF_SCHEMA, read_table
+from tablelens.sources.catalog import append_rows, create_database, create_table, describe_columns, stage
+from tablelens.sources.feeds import DEPTS_SCHEMA, PRODUCT_SALES_SCHEMA, STAFF_SCHEMA, read_table, table_path
 
 # Table name -> (declared columns, partition columns), in creation order.
 WAREHOUSE_TABLES = {
@@ -106,14 +108,14 @@ SELECT * FROM (VALUES
 
 def warehouse_reports(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     """The join, salary statistics and product revenue reports over the tables."""
-    staff, depts, sales = (spark.table(f"{db}.{n}") for n in WAREHOUSE_TABLES)
-    joined = staff.join(depts, staff["department"] == depts["dept_name"], "inner").select(
-        staff["name"], staff["salary"], depts["dept_name"], depts["location"]
+    employees, depts, sold = (spark.table(f"{db}.{n}") for n in WAREHOUSE_TABLES)
+    joined = employees.join(depts, employees["department"] == depts["dept_name"], "inner").select(
+        employees["name"], employees["salary"], depts["dept_name"], depts["location"]
     )
     return {
         "staff_departments": joined,
-        "department_salary_stats": salary_stats(staff),
-        "product_revenue": revenue_per_product(sales),
+        "department_salary_stats": salary_stats(employees),
+        "product_revenue": revenue_per_product(sold),
     }
 
 
@@ -130,3 +132,47 @@ def warehouse_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         summary = row if summary is None else summary.unionByName(row)
     return summary
+
+
+# ---------------------------------------------------------------- all reports in one run
+
+REPORTS = {
+    f.__name__: f
+    for f in (
+        staff.staff_columns, staff.staff_salary_above, staff.staff_salary_totals, staff.department_headcount,
+        staff.departments_with_several, staff.staff_sorted, staff.staff_department_join, staff.staff_department_left_join,
+        staff.staff_above_average_salary, staff.department_top_earners, sales.sales_one_month, sales.sales_months_in,
+        sales.revenue_by_month, staff.staff_string_columns, staff.staff_hire_dates, staff.staff_salary_band,
+        staff.staff_salary_ranks, staff.department_running_salary, staff.department_salary_stats, sales.product_revenue,
+    )
+}
+
+
+def run_all_reports(spark: SparkSession, data_dir: str, db: str, dst: str) -> DataFrame:
+    """Load the warehouse into the new database ``db``, save every report below ``dst`` and list them.
+
+    The tables' files lie where the reports look for their input, so these read the loaded
+    tables alone. A report that fails has null counts and its ``error``; the others still run.
+    """
+    location = new_scratch_dir(spark, db)
+    create_database(spark, db, location=location, comment="Staff and sales warehouse")
+    for name, (columns, parts) in WAREHOUSE_TABLES.items():
+        create_table(spark, f"{db}.{name}", columns, partition_by=parts, comment=TABLE_COMMENTS[name], location=table_path(location, name))
+    load_warehouse(spark, db, data_dir)
+    rows = []
+    for name, report in REPORTS.items():
+        try:
+            saved = stage(spark, report(spark, location), f"{dst}/{name}")
+            rows.append((name, saved.count(), len(saved.columns), None))
+        except PySparkException as error:
+            rows.append((name, None, None, str(error)[:500]))
+    return spark.createDataFrame(rows, "report STRING, n_rows BIGINT, n_columns INT, error STRING")
+
+
+def warehouse_all_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all reports on a new warehouse; raise if one of them fails."""
+    listed = run_all_reports(spark, data_dir, unique_name("warehouse"), new_scratch_dir(spark, "warehouse_reports"))
+    failed = listed.where("error IS NOT NULL").first()
+    if failed:
+        raise RuntimeError(f"report {failed['report']} failed: {failed['error']}")
+    return listed.drop("error")

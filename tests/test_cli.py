@@ -62,3 +62,15 @@ def test_seasonal_report_cli(spark, sf0001, tmp_path):
     assert lines[0] == "season,avg_pm25,n" and 2 <= len(lines) <= 5
     seasons = [line.split(",")[0] for line in lines[1:]]
     assert seasons == [r.season for r in R.pm25_by_season(spark, sf0001).collect()]
+
+
+def test_score_folder_and_warehouse_reports(tmp_path, sf0001):
+    day = tmp_path / "scores" / "2025-03-03"
+    day.mkdir(parents=True)
+    (day / "a.txt").write_text("1,Ann,Maths,50,x\n2,Bo,Maths,90,x\n2,Bo,Art,,x\n")  # made up
+    res = _run("score-folder", str(tmp_path / "scores"), "cli_scores.scores")
+    assert res.returncode == 0, res.stderr
+    assert res.stdout.splitlines()[-3:] == ["files: 1, rows: 3, scores: 2", "2\tBo\t90.0", "1\tAnn\t50.0"]
+    res = _run("warehouse-reports", sf0001, "cli_warehouse", str(tmp_path / "reports"))
+    assert res.returncode == 0, res.stderr
+    assert len(os.listdir(tmp_path / "reports")) == 20

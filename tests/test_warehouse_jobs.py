@@ -110,3 +110,18 @@ def test_profile_sections_equal_the_queries(spark, request, folder, tmp_path):
         assert_same_rows(got, want, ordered=name not in ("by_month", "by_wind"), rel=1e-9)
     approx = sections["quantiles_approx"].first()
     assert approx.p50 <= approx.p90 <= approx.p99
+
+
+def test_all_reports_equal_those_on_the_input(spark, sf0001, monkeypatch):
+    listed = {r["report"]: tuple(r)[1:] for r in W.warehouse_all_reports_job(spark, sf0001).collect()}
+    assert len(listed) == 20
+    for name, report in W.REPORTS.items():
+        df = report(spark, sf0001)
+        assert listed[name] == (df.count(), len(df.columns)), name
+
+    def broken(spark, data_dir):
+        return spark.read.parquet(f"{data_dir}/none")
+
+    monkeypatch.setitem(W.REPORTS, "staff_columns", broken)
+    with pytest.raises(RuntimeError, match="staff_columns"):
+        W.warehouse_all_reports_job(spark, sf0001)

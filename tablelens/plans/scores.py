@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.parsing import is_strict_int, strict_int
 from tablelens.operators.topk import top_groups_by_mean
-from tablelens.scratch import new_scratch_dir
+from tablelens.scratch import new_scratch_dir, scratch_root
 from tablelens.sources.catalog import (
     append_rows,
     create_database,
@@ -297,6 +297,11 @@ def _feed_mark(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(f"{path} {listed.agg(F.sum(each), F.count('*')).first()}".encode()).hexdigest()[:16]
 
 
+def _property(spark: SparkSession, table: str, key: str) -> str | None:
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == key).first()
+    return found["value"] if found else None
+
+
 def load_all_scores(spark: SparkSession, data_dir: str, table: str | None = None) -> str:
     """Load every delivery of ``score_files`` into a table and return its name.
 
@@ -305,19 +310,19 @@ def load_all_scores(spark: SparkSession, data_dir: str, table: str | None = None
     given ``table`` is created if absent and brought up to date. The database lies under the
     session's checkpoint folder, so on a cluster it is on shared storage.
     """
-    own = table is None
+    own, mark = table is None, _feed_mark(spark, table_path(data_dir, "score_files"))
     if own:
-        table = f"scores_{_feed_mark(spark, table_path(data_dir, 'score_files'))}.scores"
-        if spark.catalog.tableExists(table):
-            done = spark.sql(f"SHOW TBLPROPERTIES {table}").where("key = 'all_loaded' AND value = 'true'")
-            if done.take(1):
-                return table
+        table = f"scores_{mark}.scores"
+        if spark.catalog.tableExists(table) and _property(spark, table, "all_loaded") == "true":
+            return table
     if "." in table and not spark.catalog.databaseExists(table.split(".")[0]):
         create_database(spark, table.split(".")[0], location=new_scratch_dir(spark, "scores_db"))
     create_score_table(spark, table)
-    load_score_deliveries(spark, table, score_files(spark, data_dir), new_scratch_dir(spark, "score_rows"))
-    if own:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('all_loaded' = 'true')")
+    # a repeated load finds what a stopped one had staged; a later load has a path of its own
+    loads = int(_property(spark, table, "loads") or 0)
+    staging = f"{scratch_root(spark)}/score_rows-{table}-{mark}-{loads}"
+    load_score_deliveries(spark, table, score_files(spark, data_dir), staging)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('loads' = '{loads + 1}', 'all_loaded' = '{str(own).lower()}')")
     return table
 
 

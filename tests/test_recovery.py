@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablelens.plans import jobs, scores
@@ -49,6 +50,27 @@ def test_partition_deleted_but_not_replaced(spark):
     assert held(spark, table) == [(1, 55), (2, 60)]
 
 
+def test_a_stopped_load_into_a_named_table_is_finished(spark, tmp_path, monkeypatch):
+    table, _ = score_table(spark, managed=True)
+    old = [("c.txt", "2025-03-03", DAY, 1, "3,Cy,Maths,70,2025-03-03")]  # in no later input
+    for name, rows in (("old", FIRST + old), ("new", SECOND)):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/{name}/score_files.parquet")
+    scores.load_all_scores(spark, f"{tmp_path}/old", table)
+    replace = scores.replace_partitions
+
+    def stopped(spark, df, table):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (day = '2025-03-03')")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(scores, "replace_partitions", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        scores.load_all_scores(spark, f"{tmp_path}/new", table)
+    monkeypatch.setattr(scores, "replace_partitions", replace)
+    for name in ("new", "old", "new"):  # older deliveries do not come back
+        scores.load_all_scores(spark, f"{tmp_path}/{name}", table)
+        assert held(spark, table) == [(1, 55), (2, 60), (3, 70)]
+
+
 def test_reports_share_one_load(spark, sf0001, odd_dir):
     table = scores.load_all_scores(spark, sf0001)
     files = set(spark.table(table).inputFiles())

@@ -33,7 +33,8 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
 def _is_letters(word: str) -> bool:
     """Whether the tokenizer sees only letters. It first splits some letters into a letter and
     a mark, and such a mark joins the punctuation after it."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+    # only the dotted capital I gains a mark in lower case
+    return word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word) and "İ" not in word)
 
 
 class WordEncoder:

@@ -176,6 +176,54 @@ WHERE date IS NOT NULL GROUP BY station, date
 """
 
 
+#: Names of the daily PM2.5 levels and the highest daily mean of each; the last has no bound.
+AIR_QUALITY_LEVELS = [("excellent", 35), ("good", 75), ("light", 115), ("moderate", 150), ("heavy", 250), ("severe", None)]
+#: Hours of a day that must be measured before its mean counts.
+COMPLETE_DAY_HOURS = 20
+
+
+def air_quality_days(df: DataFrame) -> DataFrame:
+    """Per city and year, the number and share of its complete days at each PM2.5 level.
+
+    A re-sent reading counts once. The hours that a day has are kept as bits of one number,
+    so a day costs one small row in the shuffle, however many stations its city has.
+    """
+    measured = df.where("pm25 IS NOT NULL").where(invalid_time_reason("year", "month", "day", "hour").isNull())
+    days = (
+        distinct_readings(measured, "city", "year", "month", "day", "hour", "pm25")
+        .groupBy("city", "year", "month", "day")
+        .agg(F.avg("pm25").alias("mean"), F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)"))).alias("hours"))
+        .where(F.col("hours") >= COMPLETE_DAY_HOURS)
+    )
+    level = F.coalesce(*[F.when(F.lit(True) if top is None else F.col("mean") <= top, F.lit(name)) for name, top in AIR_QUALITY_LEVELS])
+    counts = days.groupBy("city", "year", level.alias("level")).agg(F.count("*").alias("n_days"))
+    all_days = F.sum("n_days").over(Window.partitionBy("city", "year"))  # over one row per level
+    return counts.withColumn("share", F.col("n_days") / all_days)
+
+
+def city_air_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the yearly air quality report of every city as a table and return it."""
+    table = f"{new_database(spark, 'air_quality')}.city_years"
+    save_table(air_quality_days(readings(spark, data_dir)), table)
+    return spark.table(table)
+
+
+CITY_AIR_QUALITY_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (row_no) city, year, month, day, hour, pm25 FROM air_readings
+  WHERE pm25 IS NOT NULL AND hour BETWEEN 0 AND 23 AND month BETWEEN 1 AND 12
+    AND TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) IS NOT NULL
+),
+d AS (SELECT city, year, avg(pm25) AS m FROM r GROUP BY city, year, month, day HAVING count(DISTINCT hour) >= 20),
+l AS (
+  SELECT city, year, CASE WHEN m <= 35 THEN 'excellent' WHEN m <= 75 THEN 'good' WHEN m <= 115 THEN 'light'
+    WHEN m <= 150 THEN 'moderate' WHEN m <= 250 THEN 'heavy' ELSE 'severe' END AS level FROM d
+)
+SELECT city, year, level, count(*) AS n_days, count(*) / sum(count(*)) OVER (PARTITION BY city, year) AS share
+FROM l GROUP BY city, year, level
+"""
+
+
 def station_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: readings received (each once) and the share without PM2.5."""
     once = distinct_readings(readings(spark, data_dir), "station", "pm25")

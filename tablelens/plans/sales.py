@@ -199,6 +199,46 @@ FROM product_sales GROUP BY product_name
 """
 
 
+def affinity(df: DataFrame) -> DataFrame:
+    """Pairs of products with customers in common, and how far that exceeds chance.
+
+    ``lift`` is the number of common customers over the number to expect if customers chose
+    independently. Spellings that differ in case and outer spaces mean one product. Rows
+    first collapse to one per customer and product, so a customer adds at most the pairs of
+    the catalogue, and pairs are counted in the task that finds them before any shuffle.
+    """
+    spark = df.sparkSession
+    bought = df.where("customer_id IS NOT NULL AND quantity > 0")
+    baskets = bought.select("customer_id", F.lower(F.trim("product_name")).alias("product")).distinct()
+    baskets = stage(spark, baskets, new_scratch_dir(spark, "baskets"))
+    buyers = baskets.groupBy("product").agg(F.count("*").alias("n"))
+    customers = baskets.agg(F.count_distinct("customer_id")).scalar()
+    a, b = (baskets.withColumnRenamed("product", name) for name in ("product_a", "product_b"))
+    pairs = a.join(b, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("n_both"))
+    return (
+        pairs.join(buyers.toDF("product_a", "n_a"), "product_a")
+        .join(buyers.toDF("product_b", "n_b"), "product_b")
+        .select("product_a", "product_b", "n_both", (F.col("n_both") * customers / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+    )
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought by the same customers, at any time."""
+    return affinity(sales(spark, data_dir))
+
+
+PRODUCT_AFFINITY_SQL = """
+WITH b AS (
+  SELECT DISTINCT customer_id AS c, lower(trim(product_name)) AS p FROM product_sales
+  WHERE customer_id IS NOT NULL AND quantity > 0
+),
+n AS (SELECT p, count(*) AS n FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS n_both,
+       count(*) * (SELECT count(DISTINCT c) FROM b) / (any_value(nx.n) * any_value(ny.n))::DOUBLE AS lift
+FROM b x JOIN b y ON x.c = y.c AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p GROUP BY ALL
+"""
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of first purchase, how many of its customers bought in each later month.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.parsing import is_strict_int, strict_int
+from tablelens.operators.ranking import rank_desc
 from tablelens.operators.topk import top_groups_by_mean
 from tablelens.scratch import new_scratch_dir, scratch_root
 from tablelens.sources.catalog import (
@@ -404,6 +405,55 @@ SELECT course_name, (floor(score / 10) * 10)::INT AS band, count(*) AS n FROM lo
 """
 
 
+def report_cards(df: DataFrame) -> DataFrame:
+    """Per student and course: number of scores, mean, best, and place among the course's students.
+
+    Rows without a student, course or score are left out. A student whose name is spelled in
+    several ways has the most frequent one everywhere, on a tie the first in code-point
+    order. Equal means share a place. A large course is ranked in ranges of its means, so
+    its students need not fit in one task.
+    """
+    scored = df.where("student_id IS NOT NULL AND course_name IS NOT NULL AND score IS NOT NULL")
+    spellings = scored.where("student_name IS NOT NULL").groupBy("student_id", "student_name").agg(F.count("*").alias("n"))
+    names = spellings.groupBy("student_id").agg(F.min(F.struct(-F.col("n"), "student_name"))["student_name"].alias("student_name"))
+    per_course = scored.groupBy("student_id", "course_name").agg(
+        F.count("*").alias("n_scores"), F.avg("score").alias("avg_score"), F.max("score").alias("best_score")
+    )
+    sizes = per_course.groupBy("course_name").agg(F.count("*").alias("n_students"))
+    placed = rank_desc(per_course, "avg_score", ["course_name"], out="place").join(sizes, "course_name")
+    return placed.join(names, "student_id", "left").select(
+        "student_id",
+        "student_name",
+        "course_name",
+        "n_scores",
+        "avg_score",
+        "best_score",
+        F.col("place").cast("bigint").alias("place"),
+        "n_students",
+    )
+
+
+def student_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report cards of all students over the loaded score table."""
+    return report_cards(score_table_rows(spark, load_all_scores(spark, data_dir)))
+
+
+STUDENT_REPORT_SQL = f"""
+WITH loaded AS ({LOADED_SCORES_SQL}),
+s AS (SELECT * FROM loaded WHERE student_id IS NOT NULL AND course_name IS NOT NULL AND score IS NOT NULL),
+u AS (SELECT student_id, student_name, count(*) AS n FROM s WHERE student_name IS NOT NULL GROUP BY ALL),
+names AS (SELECT DISTINCT ON (student_id) student_id, student_name FROM u ORDER BY student_id, n DESC, student_name),
+c AS (
+  SELECT student_id, course_name, count(*) AS n_scores, avg(score) AS avg_score, max(score) AS best_score
+  FROM s GROUP BY student_id, course_name
+)
+SELECT student_id, student_name, course_name, n_scores, avg_score, best_score,
+       rank() OVER (PARTITION BY course_name ORDER BY avg_score DESC) AS place,
+       count(*) OVER (PARTITION BY course_name) AS n_students
+FROM c LEFT JOIN names USING (student_id)
+"""
+
+
 def top_by_average(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (student_id, student_name) groups with the highest rounded mean score."""
     return top_groups_by_mean(df, ["student_id", "student_name"], "score", k=k, digits=2, out="avg_score")

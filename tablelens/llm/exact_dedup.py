@@ -2,7 +2,8 @@
 
 Texts are equal when they are identical after lower-casing A-Z. One pass groups the
 documents by length and by a hash of the first characters. Only documents that share both
-with another one have their full content hashed, and only those hashes meet in a shuffle.
+with another one have their full content hashed, and only documents that share that hash as
+well meet in a shuffle.
 """
 
 from __future__ import annotations
@@ -15,34 +16,41 @@ from tablelens.llm.texts import ascii_lower
 from tablelens.sources.feeds import read_table
 
 PREFIX_CHARS = 64
-#: Number of marks for repeated (length, prefix) pairs: the bound of what is broadcast.
-#: More pairs than marks only means that some unique texts are hashed too.
-MARKS = 1 << 18
+#: Bits in one of Spark's bitmaps.
+BITMAP_BITS = 1 << 15
+#: Bits set aside for each repeated key, so that few other keys share a bit with one.
+BITS_PER_KEY = 16
+#: The bound of what is broadcast: 32 MB of bitmaps, roomy up to 16 million repeated keys. Far
+#: above that, more and more unique texts go through the next step too; results stay the same.
+MAX_BITMAPS = 1 << 13
 
 
-def _with_digest(docs: DataFrame, text_col: str, name: str) -> DataFrame:
-    """``docs`` with the SHA-256 of each text that may have an equal; null for the others."""
-    lowered = ascii_lower(F.col(text_col))
-    length, prefix = F.octet_length(lowered), F.xxhash64(F.substring(lowered, 1, PREFIX_CHARS))
-    mark = f"{name}_mark"
-    repeated = (
-        docs.groupBy(length.alias("length"), prefix.alias("prefix")).count().where("count > 1")
-        .select(F.pmod(F.xxhash64("length", "prefix"), F.lit(MARKS)).alias(mark)).distinct()
+def may_repeat(rows: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
+    """``rows`` with ``again``, which is false only where ``key`` is surely not in ``repeated``.
+
+    ``repeated`` has one column ``key`` of 64-bit hashes. They become bitmaps, as many as the
+    number of keys asks for, which every task can hold. So no row moves.
+    """
+    repeated = staged(repeated, "repeated-keys")
+    bits = BITMAP_BITS * min(MAX_BITMAPS, 1 + repeated.count() * BITS_PER_KEY // BITMAP_BITS)
+    bit = F.pmod(F.col("key"), F.lit(bits))
+    bitmaps = (
+        repeated.select(bit.alias("bit")).groupBy(F.expr(f"bit DIV {BITMAP_BITS}").alias("bitmap_no"))
+        .agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bitmap"))
     )
-    own_mark = F.pmod(F.xxhash64(length, prefix), F.lit(MARKS))
-    return (
-        docs.join(F.broadcast(repeated), own_mark == F.col(mark), "left")
-        .withColumn(name, F.when(F.col(mark).isNotNull(), F.sha2(lowered, 256)))
-        .drop(mark)
-    )
+    place = F.pmod(key, F.lit(bits))
+    found = rows.withColumn("place", place).join(F.broadcast(bitmaps), F.expr(f"place DIV {BITMAP_BITS} = bitmap_no"), "left")
+    byte = F.expr(f"int(conv(hex(substring(bitmap, int(place % {BITMAP_BITS} DIV 8) + 1, 1)), 16, 10))")
+    again = F.coalesce(F.getbit(byte, (F.col("place") % 8).cast("int")) == 1, F.lit(False))
+    return found.withColumn("again", again).drop("place", "bitmap_no", "bitmap")
 
 
-def _groups(digests: DataFrame) -> DataFrame:
-    """Size and largest id of each group of equal texts with several rows."""
-    return (
-        digests.where("digest IS NOT NULL").groupBy("digest")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
-    )
+def _with_candidates(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``again``: whether another row may have a ``text`` of equal length and prefix."""
+    lowered = ascii_lower(F.col("text"))
+    length, prefix = F.octet_length(lowered), F.xxhash64(F.substring(lowered, 1, PREFIX_CHARS))
+    shared = rows.groupBy(length.alias("length"), prefix.alias("prefix")).count().where("count > 1")
+    return may_repeat(rows, F.xxhash64(length, prefix), shared.select(F.xxhash64("length", "prefix").alias("key")))
 
 
 def equal_texts(docs: DataFrame, id_col: str, text_col: str, all_digests: bool = False) -> DataFrame:
@@ -51,20 +59,18 @@ def equal_texts(docs: DataFrame, id_col: str, text_col: str, all_digests: bool =
     Of equal texts the row with the largest id is kept; rows that repeat its id as well are
     marked alike. A null text is an empty one, and a null id is smaller than any other.
     ``digest`` is the SHA-256 of the lower-cased text; unless ``all_digests`` asks for it
-    everywhere, it is null where length and prefix already prove that a text is unique.
+    everywhere, it is null where length and prefix already prove that a text is unique. Such
+    texts are not grouped in either case. Other columns of ``docs`` are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    digests = _with_digest(rows, "text", "digest")
-    if all_digests:
-        digests = digests.withColumn("digest", F.coalesce("digest", F.sha2(ascii_lower(F.col("text")), 256)))
-    digests = staged(digests.select("id", "digest"), "digests")
-    return digests.join(_groups(digests), "digest", "left").select(
-        "id",
-        F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-        "digest",
-    )
+    rows = _with_candidates(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    digest = F.sha2(ascii_lower(F.col("text")), 256)
+    digest = digest if all_digests else F.when(F.col("again"), digest)
+    rows = staged(rows.select("id", "again", digest.alias("digest")), "digests")
+    candidates = rows.where("again")
+    groups = candidates.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+    unique = rows.where("NOT again").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
+    return candidates.join(groups, "digest").select("id", "keep_id", "group_size", kept, "digest").unionByName(unique)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +82,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts: one with the largest ``doc_id``.
 
-    Texts that are surely unique pass without a shuffle. The others are dealt by id and
-    content, so a large group of copies spreads over all tasks.
+    A null text is an empty one, and a null id is smaller than any other. Texts that are
+    surely unique pass without a shuffle. The others are dealt by id and content, so a large
+    group of copies spreads over all tasks. Columns of any name pass unchanged.
     """
-    marked = _with_digest(docs, "text", "_digest")
-    copies = marked.where("_digest IS NOT NULL")
-    keepers = copies.groupBy(F.col("_digest").alias("_equal")).agg(F.max("doc_id").alias("_keep_id"))
-    same_row = (F.col("_digest") == F.col("_equal")) & F.col("doc_id").eqNullSafe(F.col("_keep_id"))
-    several = copies.join(keepers, same_row, "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return marked.where("_digest IS NULL").unionByName(several).select(docs.columns)
+    rows = _with_candidates(docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), "text"))
+    rows = rows.withColumn("digest", F.when(F.col("again"), F.sha2(ascii_lower(F.col("text")), 256))).drop("again", "text")
+    groups = staged(
+        rows.where("digest IS NOT NULL").groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("n")), "equal-texts"
+    )
+    rows = may_repeat(rows, F.xxhash64("digest"), groups.where("n > 1").select(F.xxhash64("digest").alias("key")))
+    keepers = groups.select("digest", F.col("keep_id").alias("id"))
+    copies = rows.where("digest IS NOT NULL AND again").alias("copy")
+    same = (F.col("copy.digest") == keepers["digest"]) & F.col("copy.id").eqNullSafe(keepers["id"])
+    stay = copies.join(keepers, same, "left_semi").dropDuplicates(["id", "digest"])
+    return rows.where("digest IS NULL OR NOT again").unionByName(stay).select("document.*")

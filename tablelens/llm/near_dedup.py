@@ -218,10 +218,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
 
     Rows are told apart by id and text, so null or shared ids neither save a near copy nor
-    drop another text. A null id counts as the largest.
+    drop another text. A null id counts as the largest. Columns of any name pass unchanged.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-    keyed = docs.withColumn("_row_key", key)
-    groups = near_duplicate_groups(keyed, "_row_key", "text")
-    dropped = groups.where("id != component").select(F.col("id").alias("_row_key")).distinct()
-    return keyed.join(dropped, "_row_key", "left_anti").select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("row_key"))
+    groups = near_duplicate_groups(keyed.select("row_key", "document.text"), "row_key", "text")
+    dropped = groups.where("id != component").select(F.col("id").alias("row_key")).distinct()
+    return keyed.join(dropped, "row_key", "left_anti").select("document.*")

@@ -7,6 +7,7 @@ they are, and readers of an older version still find theirs.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablelens.llm.staging import staged
-from tablelens.sources.feeds import read_table
+from tablelens.scratch import new_scratch_dir
+from tablelens.sources.catalog import create_database, create_table, replace_partitions
+from tablelens.sources.feeds import read_table, table_path
 
 SLOTS = 4096
-MAP_SCHEMA = "version int, virtual_slot int, shard int"
+MAP_COLUMNS = "virtual_slot INT, shard INT, version INT"
 
 
 def virtual_slot(key: Column, slots: int = SLOTS) -> Column:
@@ -45,18 +48,24 @@ def assign_slots(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> list
 def rebalance(placed: list[int], sizes: dict[int, int], shards: int) -> list[int]:
     """An edited copy of the map for ``shards`` shards that moves few slots.
 
-    Slots leave the heaviest shard for the lightest until the gap between them is no more
-    than the largest slot. With one more shard, the moves lead into it alone.
+    Slots of shards that no longer exist go to the lightest ones. Then slots leave the
+    heaviest shard for the lightest until the gap between them is at most one percent of a
+    shard, or no slot is small enough to lessen it. With one more shard, the moves lead into
+    it alone.
     """
     placed, held = list(placed), [[] for _ in range(shards)]
-    for slot, shard in enumerate(placed):
-        held[shard].append(slot)
-    loads = [sum(sizes.get(v, 0) for v in own) for own in held]
+    loads = [0] * shards
+    # slots without a shard come last, the largest of them first
+    for slot in sorted(range(len(placed)), key=lambda v: (placed[v] >= shards, -sizes.get(v, 0), v)):
+        if placed[slot] >= shards:
+            placed[slot] = min(range(shards), key=lambda s: (loads[s], len(held[s])))
+        held[placed[slot]].append(slot)
+        loads[placed[slot]] += sizes.get(slot, 0)
     while True:
         heavy, light = loads.index(max(loads)), loads.index(min(loads))
         gap = loads[heavy] - loads[light]
         movable = [v for v in held[heavy] if 0 < sizes.get(v, 0) < gap]
-        if gap <= max(sizes.values(), default=0) or not movable:
+        if gap * 100 * shards <= sum(loads) or not movable:
             return placed
         slot = min(movable, key=lambda v: (abs(gap / 2 - sizes[v]), v))
         held[heavy].remove(slot)
@@ -66,9 +75,35 @@ def rebalance(placed: list[int], sizes: dict[int, int], shards: int) -> list[int
         placed[slot] = light
 
 
-def slot_map(spark: SparkSession, placed: list[int], version: int) -> DataFrame:
-    """The map as rows, to be appended to the table that keeps all versions."""
-    return spark.createDataFrame([(version, slot, shard) for slot, shard in enumerate(placed)], MAP_SCHEMA)
+def slot_map(spark: SparkSession, table: str, version: int) -> list[int]:
+    """The shard of each slot in one version of the map.
+
+    Should two runs have written the version at once, the lower shard of a slot counts.
+    """
+    rows = spark.table(table).where(F.col("version") == version).groupBy("virtual_slot").agg(F.min("shard").alias("shard"))
+    return [r["shard"] for r in sorted(rows.collect())]
+
+
+def update_slot_map(spark: SparkSession, table: str, sizes: dict[int, int], shards: int) -> int:
+    """Fit the map in ``table`` to the slots' present sizes and return the version to use.
+
+    The table is created with a first version if absent. Later, the newest version is edited,
+    and saved as a new one if any slot moves. Older versions stay, so records that were placed
+    by them are still found.
+    """
+    database = table.rpartition(".")[0]
+    if database and not spark.catalog.databaseExists(database):
+        create_database(spark, database, location=new_scratch_dir(spark, "slot-maps"))
+    create_table(spark, table, MAP_COLUMNS, partition_by=["version"])
+    newest = spark.table(table).agg(F.max("version")).first()[0]
+    held = slot_map(spark, table, newest) if newest else None
+    placed = rebalance(held, sizes, shards) if held else assign_slots(sizes, shards)
+    if placed == held:
+        return newest
+    version = (newest or 0) + 1
+    rows = spark.createDataFrame([(slot, shard, version) for slot, shard in enumerate(placed)], MAP_COLUMNS)
+    replace_partitions(spark, rows, table)
+    return version
 
 
 def place_records(records: DataFrame, placements: DataFrame, version: int, slot_col: str, order: list[str]) -> DataFrame:
@@ -77,7 +112,7 @@ def place_records(records: DataFrame, placements: DataFrame, version: int, slot_
     Places are numbered slot by slot. Only a count per slot is added up across slots, so no
     task sees more than one slot's records at once.
     """
-    current = placements.where(F.col("version") == version).select(F.col("virtual_slot").alias(slot_col), "shard")
+    current = placements.where(F.col("version") == version).groupBy(F.col("virtual_slot").alias(slot_col)).agg(F.min("shard").alias("shard"))
     counts = records.groupBy(slot_col).agg(F.count("*").alias("held"))
     before = Window.partitionBy("shard").orderBy(slot_col).rowsBetween(Window.unboundedPreceding, -1)
     starts = F.broadcast(  # one row per slot at most
@@ -87,12 +122,17 @@ def place_records(records: DataFrame, placements: DataFrame, version: int, slot_
     return numbered.join(starts, slot_col).withColumn("place", F.col("place") + F.col("before")).drop("before")
 
 
-def balanced_shards(docs: DataFrame, id_col: str, text_col: str, shards: int = 16) -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``size``, ``text_crc32``, ``shard`` and ``place``.
+def balanced_shards(docs: DataFrame, id_col: str, text_col: str, map_table: str, shards: int = 16) -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``size``, ``text_crc32``, ``shard``, ``place``,
+    ``virtual_slot`` and the ``map_version`` that placed it.
+
+    The map of slots is kept in ``map_table``. If documents were added since the last call,
+    few slots move, and all other documents stay in their shards.
 
     ``size`` is the text's UTF-8 bytes plus one, so empty and null texts count too. Repeated
     rows and null ids share a slot and get places of their own. Other columns are ignored.
     """
+    spark = docs.sparkSession
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     records = staged(
         docs.select(
@@ -103,14 +143,18 @@ def balanced_shards(docs: DataFrame, id_col: str, text_col: str, shards: int = 1
         ),
         "sharded-records",
     )
-    placed = assign_slots(slot_sizes(records, "virtual_slot", "size"), shards)
-    placements = staged(slot_map(docs.sparkSession, placed, version=1), "slot-map")
-    return place_records(records, placements, 1, "virtual_slot", ["id", "text_crc32"])
+    version = update_slot_map(spark, map_table, slot_sizes(records, "virtual_slot", "size"), shards)
+    placed = place_records(records, spark.table(map_table), version, "virtual_slot", ["id", "text_crc32"])
+    return placed.withColumn("map_version", F.lit(version))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 16 shards of near-equal bytes."""
-    placed = balanced_shards(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    """All documents in 16 shards of near-equal bytes.
+
+    The map is named after the documents' path, so a later run on the same folder finds it.
+    """
+    name = hashlib.sha1(table_path(data_dir, "documents").encode()).hexdigest()[:16]
+    placed = balanced_shards(read_table(spark, data_dir, "documents"), "doc_id", "text", f"slot_maps.documents_{name}")
     return placed.select(
         F.col("id").alias("doc_id"),
         "size",
@@ -120,4 +164,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("place").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "map_version",
     )

@@ -23,6 +23,8 @@ BITS_PER_KEY = 16
 #: The bound of what is broadcast: 32 MB of bitmaps, roomy up to 16 million repeated keys. Far
 #: above that, more and more unique texts go through the next step too; results stay the same.
 MAX_BITMAPS = 1 << 13
+#: A group is large if it holds more than one in so many candidates; so there are fewer than this.
+LARGE_GROUPS = 1000
 
 
 def may_repeat(rows: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
@@ -53,6 +55,13 @@ def _with_candidates(rows: DataFrame) -> DataFrame:
     return may_repeat(rows, F.xxhash64(length, prefix), shared.select(F.xxhash64("length", "prefix").alias("key")))
 
 
+def _join_groups(rows: DataFrame, large: DataFrame, small: DataFrame) -> DataFrame:
+    """``rows`` with their group. The few large groups come to the rows, so that their many
+    copies stay spread; the rows of small groups are dealt by digest."""
+    of_small = rows.join(F.broadcast(large.select("digest")), "digest", "left_anti")
+    return rows.join(F.broadcast(large), "digest").unionByName(of_small.join(small, "digest"))
+
+
 def equal_texts(docs: DataFrame, id_col: str, text_col: str, all_digests: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
@@ -68,9 +77,11 @@ def equal_texts(docs: DataFrame, id_col: str, text_col: str, all_digests: bool =
     rows = staged(rows.select("id", "again", digest.alias("digest")), "digests")
     candidates = rows.where("again")
     groups = candidates.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    large = F.col("group_size") * LARGE_GROUPS > F.lit(candidates.count())
+    found = _join_groups(candidates, groups.where(large), groups.where(~large))
     kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
     unique = rows.where("NOT again").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
-    return candidates.join(groups, "digest").select("id", "keep_id", "group_size", kept, "digest").unionByName(unique)
+    return found.select("id", "keep_id", "group_size", kept, "digest").unionByName(unique)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

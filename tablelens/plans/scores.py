@@ -240,6 +240,15 @@ def _typed_rows(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _rows_of_days(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Rows of ``table`` for the days that occur in ``rows``; other partitions are not read.
+
+    The days are looked up first, as Spark prunes partitions by known values and not by a join.
+    """
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    return spark.table(table).where(F.col("day").isin(days))
+
+
 def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, staging: str) -> None:
     """Load deliveries of score files into ``table``, each replacing its file's rows.
 
@@ -268,7 +277,7 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
         return
     delivery = ["source_file", "loaded_at", "day"]
     new_rows = _typed_rows(latest_deliveries(deliveries))
-    held = spark.table(table).groupBy(*delivery).count()
+    held = _rows_of_days(spark, table, deliveries).groupBy(*delivery).count()
     pending = new_rows.groupBy(*delivery).count().join(held, [*delivery, "count"], "left_anti").select("source_file", "day")
     known = pending.join(held.select("source_file", "day"), ["source_file", "day"], "left_semi")
     new_rows = new_rows.join(pending, ["source_file", "day"], "left_semi")
@@ -276,11 +285,7 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
         if pending.take(1):
             append_rows(spark, new_rows, table)
         return
-    # Existing rows of the delivered days only; the semi join on the partition
-    # column lets Spark prune the other day partitions at run time.
-    days = new_rows.select("day").distinct()
-    existing = spark.table(table).join(days, "day", "left_semi")
-    combined = existing.unionByName(new_rows)
+    combined = _rows_of_days(spark, table, pending).unionByName(new_rows)
     newest = combined.groupBy("source_file").agg(F.max("loaded_at").alias("_newest"))
     keep = combined.join(
         newest,

@@ -2,8 +2,8 @@
 
 Each ``*_stream`` function starts its query on a source folder with an
 ``availableNow`` trigger (consume everything there, in order, in batches of
-``max_files_per_trigger`` files, then stop), waits for it, and returns the current
-result read from the sink. Calling it again later, with the same ``work`` folder,
+``max_files_per_trigger`` files, all new ones when None, then stop), waits for it, and
+returns the current result read from the sink. Calling it again later, with the same ``work`` folder,
 resumes from the checkpoint and consumes only new files.
 """
 
@@ -22,11 +22,13 @@ from tablelens.sources.files import path_exists
 from tablelens.sources.feeds import AIR_READINGS_SCHEMA, SCORE_FILES_SCHEMA, TEXT_LINES_SCHEMA
 
 
-def _source(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
+def _source(
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None, fmt: str = "parquet"
+) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.format(fmt).load(path)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -62,7 +64,7 @@ def latest_per_key(
 
 
 def seasonal_means_stream(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Per-season PM2.5 mean and row count, kept current as reading files arrive.
 
@@ -145,7 +147,7 @@ def hourly_city_means_stream(
 
 
 def word_count_stream(
-    spark: SparkSession, source: str, work: str, fmt: str = "parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, work: str, fmt: str = "parquet", max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Word frequencies kept current as text files arrive.
 
@@ -155,7 +157,7 @@ def word_count_stream(
     each word's newest count.
     """
     if fmt == "text":
-        lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(source)
+        lines = _source(spark, source, "value STRING", max_files_per_trigger, "text")
     else:
         lines = _source(spark, source, TEXT_LINES_SCHEMA, max_files_per_trigger).select("value")
     counts = lines.select(F.explode(words("value")).alias("word")).groupBy("word").agg(
@@ -170,7 +172,7 @@ def word_count_stream(
 
 
 def score_loads_stream(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Apply score-file deliveries as they arrive to a day-partitioned score table.
 
@@ -190,8 +192,7 @@ def score_loads_stream(
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # The load reads the batch more than once; keep it for the batch's duration
-        # (its size is bounded by max_files_per_trigger).
+        # The load reads the batch more than once; keep it for the batch's duration.
         staging = f"{work}/staging/batch_{batch_id}"  # found again when the batch is repeated
         batch.persist()
         try:

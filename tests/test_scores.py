@@ -90,6 +90,28 @@ def test_reload_replaces_only_the_redelivered_file(spark, tmp_path):
     assert got == [(1, 55, "2025-03-03"), (1, 80, "2025-03-04"), (3, 70, "2025-03-03"), (7, 40, "2025-03-03")]
 
 
+def test_load_reads_only_the_delivered_days(spark, tmp_path):
+    from tablelens.sources.catalog import create_database
+
+    create_database(spark, "scores_days_test", location=str(tmp_path / "db"))
+    table = "scores_days_test.scores"
+    C.create_score_table(spark, table, location=str(tmp_path / "table"))
+
+    def load(day, hour, score):
+        rows = [(f"a/score_{day}.txt", f"2025-03-{day}", dt.datetime(2025, 3, 9, hour), 1, f"1,x,m,{score},")]
+        C.load_score_deliveries(spark, table, _deliveries(spark, rows), str(tmp_path / f"{day}-{hour}"))
+
+    load("03", 1, 50)
+    load("04", 1, 60)
+    # Deliberately corrupted for the test: a load that read this day would fail.
+    for part in (tmp_path / "table/day=2025-03-03").glob("*part-*"):
+        part.write_bytes(b"made up")
+    load("04", 2, 65)
+    load("05", 2, 70)
+    got = spark.table(table).where("day > '2025-03-03'").select("day", "score").collect()
+    assert sorted(map(tuple, got)) == [("2025-03-04", 65), ("2025-03-05", 70)]
+
+
 def test_half_up_rounding(spark):
     from tablelens.operators.topk import mean_rounded_half_up
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 #: Ends each document.
 END_ID = 1
-#: Words that a worker remembers before it starts afresh; bounds its memory.
+#: Words that a worker remembers before it forgets those not in use; bounds its memory.
 MEMORY_WORDS = 500_000
 #: Bytes of text handled at once, and new words given to the library at once.
 CHUNK_BYTES = 8_000_000
@@ -70,7 +70,7 @@ class WordEncoder:
         ASCII letters have the ids of their lower case."""
         letters, others, joined = {}, {}, []
         for word in words:
-            core = word.rstrip(_MARKS)
+            core = word if word.isalpha() else word.rstrip(_MARKS)
             if not _is_letters(core):
                 others[word] = None
                 continue
@@ -96,24 +96,20 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) > MEMORY_WORDS:
-            self.known = {}
+        if len(self.known) > MEMORY_WORDS:  # words that come up again are likely the common ones
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         self.known[""] = b""
         missing = [w for w in distinct if w not in self.known]
         if missing:
             self._learn(missing)
-        ids = [self.known[w] for w in distinct]
         end = np.array([END_ID], "<u4").tobytes()
-        table = np.frombuffer(b"".join([*ids, end]), "<u4")
-        sizes = np.fromiter(map(len, [*ids, end]), np.int64, len(ids) + 1) // 4
-        starts = np.cumsum(sizes) - sizes
+        table = pa.array([*map(self.known.__getitem__, distinct), end], pa.large_binary())
         # the end mark counts as one more word after each text
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-        which = np.insert(words.indices.to_numpy(), bounds[1:], len(ids))
-        lengths = sizes[which]
-        ends = np.cumsum(lengths)
-        flat = table[np.arange(lengths.sum()) + np.repeat(starts[which] - (ends - lengths), lengths)]
-        return flat, np.append(0, ends[bounds[1:] + np.arange(len(texts))])
+        which = np.insert(words.indices.to_numpy(), bounds[1:], len(distinct))
+        _, places, flat = table.take(pa.array(which)).buffers()
+        ends = np.frombuffer(places, np.int64, len(which) + 1) // 4
+        return np.frombuffer(flat, "<u4", ends[-1]), np.append(0, ends[1:][bounds[1:] + np.arange(len(texts))])
 
 
 @functools.cache

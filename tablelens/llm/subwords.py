@@ -8,14 +8,17 @@ of valid merges, each repeatable, and each decoding to the exact text.
 
 The hash is keyed by the document's id and numbers the candidates of its whole text, so each
 occurrence of a word has draws of its own. Workers remember what a word becomes when certain
-of its candidates are skipped, which holds in every document.
+of its candidates are skipped, which holds in every document. They forget those that were not
+used lately. New words without a skip are merged by tiktoken.
 """
 
 from __future__ import annotations
 
 import functools
+import gc
 import heapq
 import re
+from array import array
 from collections.abc import Container, Iterator
 from functools import partial
 from itertools import pairwise
@@ -32,28 +35,53 @@ from tablelens.sources.feeds import read_table
 SPACE = "▁"  # how pieces write a space
 DROPOUT = 0.1
 SEED = 17
-#: Segmentations that a worker remembers before it starts afresh; bounds its memory.
+#: Segmentations that a worker remembers; bounds its memory.
 MEMORY_WORDS = 1_000_000
 #: Words under this length are remembered, and merged without a heap.
 SHORT = 64
 #: Spaces lead the word after them, and no piece holds a line break.
 _WORD = re.compile(r" *[^ \n]+| +|\n")
-#: Above the number of any candidate, and what an unknown segmentation counts as.
-_END, _UNKNOWN = 1 << 60, 1 << 61
+#: Above the number of any candidate.
+_END = 1 << 60
+#: Stands for a segmentation that is not known, though one with more skips is.
+_UNKNOWN = (1 << 61, b"")
 #: Rank of a pair that is not merged.
 _NEVER = float("inf")
 
 
-class Segmentation:
-    """What a word becomes after certain skips: its ids and how many candidates came up.
-
-    ``later`` has the segmentations with one more skip, by the number of that candidate.
-    """
-
-    __slots__ = ("ids", "drawn", "later")
-
-    def __init__(self):
-        self.ids, self.drawn, self.later = (), _UNKNOWN, None
+class PlainMerges:
+    """Merges words without skips, by tiktoken."""
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, float]):
+        import tiktoken
+
+        order = {bytes([b]): b for b in range(256)}
+        for piece in ids:
+            if len(piece) == 1:  # characters come together before any merge
+                data = piece.encode()
+                for n in range(2, len(data) + 1):
+                    order.setdefault(data[:n], len(order))
+        longer = sorted((piece for piece in ids if len(piece) > 1), key=ranks.get)
+        # pieces of equal score would have to be merged from the left
+        tied = {p for pair in pairwise(longer) if ranks[pair[0]] == ranks[pair[1]] for p in pair}
+        least = [p for p in tied if p[1:] not in tied and p[:-1] not in tied]
+        self.tied = re.compile("|".join(map(re.escape, least)) or "(?!)").search
+        for piece in longer:
+            order[piece.encode()] = len(order)
+        self.ids = {order[piece.encode()]: i for piece, i in ids.items()}
+        self.encoding = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=order, special_tokens={})
+
+    def merge(self, word: str) -> list[int] | None:
+        """Ids of a word; none where tiktoken may differ."""
+        if self.tied(word):
+            return None
+        tokens = self.encoding.encode_ordinary(word)
+        if len(tokens) == 1:
+            return None  # tiktoken doesn't ask whether merges lead to a whole piece
+        try:
+            return [self.ids[token] for token in tokens]
+        except KeyError:  # a character has no piece
+            return None
 
 
 class SubwordEncoder:
@@ -78,8 +106,10 @@ class SubwordEncoder:
                 self.content.append(piece.replace(SPACE, " ").encode())
         self.limit = round(dropout * (1 << 32))
         self.seed = seed
-        self.known: dict[str, Segmentation] = {}
-        self.n_known = 0
+        # How many candidates came up, and the ids as bytes. Skips are written after the word.
+        self.known: dict[str, tuple[int, bytes]] = {}
+        self.older: dict[str, tuple[int, bytes]] = {}
+        self.plain = PlainMerges(self.ids, self.ranks)
 
     def skips(self, key: int, most: int) -> list[int]:
         """Which of the first ``most`` candidates to skip, by a hash of ``key`` and number."""
@@ -155,57 +185,73 @@ class SubwordEncoder:
                     heapq.heappush(agenda, (ranks[longer], h, longer))
         return [symbol for symbol in symbols if symbol], drawn
 
-    def _segment(self, word: str, skips: list[int], k: int, at: int) -> Segmentation:
+    def _segment(self, word: str, skips: list[int], k: int, at: int) -> tuple[int, bytes]:
         """Segment a word whose first candidate has number ``at``, and remember the result.
 
         ``skips[k]`` is the first skip from there on.
         """
-        ahead = []
-        while skips[k] < at + 3 * len(word):
+        ahead, end = [], at + 3 * len(word)
+        while skips[k] < end:
             ahead.append(skips[k] - at)
             k += 1
-        ids, drawn = self.merge(word, set(ahead))
+        ids = None
+        if len(word) < SHORT and (not ahead or 2 * ahead[0] >= len(word)):
+            ids = self.plain.merge(word)
+        # each merge leaves one piece less
+        if ids is None or (drawn := len(word) - len(ids)) > (ahead[0] if ahead else _END):
+            ids, drawn = self.merge(word, ahead)
+        found = drawn, array("i", ids).tobytes()
         if len(word) < SHORT:
-            found = self.known.get(word)
-            if found is None:
-                found = self.known[word] = Segmentation()
             for skip in ahead:
                 if skip >= drawn:
                     break
-                if found.later is None:
-                    found.later = {}
-                found = found.later.setdefault(skip, Segmentation())
-            self.n_known += 1
-        else:
-            found = Segmentation()
-        found.ids, found.drawn = tuple(ids), drawn
+                self.known.setdefault(word, _UNKNOWN)
+                word = f"{word}\n{skip}"  # words hold no line break
+            self.known[word] = found
         return found
 
-    def encode(self, text: str | None, key: str = "") -> list[int]:
+    def _recall(self, name: str) -> tuple[int, bytes] | None:
+        """Look among the older segmentations, and keep what is found with the newer ones."""
+        found = self.older.get(name)
+        if found is not None:
+            self.known[name] = found
+        return found
+
+    def encode_array(self, text: str | None, key: str = "") -> np.ndarray:
         """Ids of a text; a null text is an empty one, and an empty text has none.
 
         Texts with different keys are split differently.
         """
         if not text:
-            return []
-        if self.n_known > MEMORY_WORDS:
-            self.known.clear()
-            self.n_known = 0
+            return np.zeros(0, np.int32)
+        if 2 * len(self.known) > MEMORY_WORDS:  # forget what was not used lately
+            self.older, self.known = self.known, {}
         skips = [*self.skips(xxhash.xxh64_intdigest(key, self.seed), 3 * len(text) + 3), _END]
-        known, out = self.known, []
+        known, out = self.known.get, []
         at = k = 0  # candidates so far, and skips among them
+        skip = skips[0]
         for word in _WORD.findall(" " + text):
-            found, first = known.get(word), k
-            while found is not None and at + found.drawn > skips[k]:
-                found = found.later and found.later.get(skips[k] - at)
-                k += 1
-            if found is None:
-                found, k = self._segment(word, skips, first, at), first
-                while skips[k] < at + found.drawn:
+            found = known(word)
+            if found is None or at + found[0] > skip:
+                name, first = word, k
+                found = found or self._recall(word)
+                while found is not None and at + found[0] > skips[k]:
+                    name = f"{name}\n{skips[k] - at}"
+                    found = known(name) or self._recall(name)
                     k += 1
-            out += found.ids
-            at += found.drawn
-        return out
+                if found is None:
+                    found, k = self._segment(word, skips, first, at), first
+                    while skips[k] < at + found[0]:
+                        k += 1
+                skip = skips[k]
+            drawn, ids = found
+            at += drawn
+            out.append(ids)
+        return np.frombuffer(b"".join(out), np.int32)
+
+    def encode(self, text: str | None, key: str = "") -> list[int]:
+        """``encode_array`` as a list."""
+        return self.encode_array(text, key).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids."""
@@ -224,12 +270,18 @@ def _encode_rows(
     encoder = subword_encoder(vocabulary, dropout, seed)
     for batch in batches:
         flat, sizes, exact = [], [0], []
-        for key, text in zip(batch.column(0), batch.column(1)):
-            text = text.as_py()
-            ids = encoder.encode(text, str(key.as_py()))
-            flat.append(np.array(ids, np.int32))
-            sizes.append(len(ids))
-            exact.append(encoder.decode(ids) == (text or ""))
+        # nothing here refers to itself, and each collection would go through all remembered words
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encoder.encode_array(text, str(key))
+                flat.append(ids)
+                sizes.append(len(ids))
+                exact.append(encoder.decode(ids.tolist()) == (text or ""))
+        finally:
+            if collecting:
+                gc.enable()
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *flat])))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), lists, pa.array(sizes[1:], pa.int64()), pa.array(exact, pa.bool_())],

@@ -4,6 +4,7 @@ import random
 
 import sentencepiece
 
+from tablelens.llm import subwords
 from tablelens.llm.subwords import SubwordEncoder, document_subwords, encode_subwords
 from tablelens.llm.token_ids import vocabulary_path
 
@@ -58,6 +59,33 @@ def test_remembered_segmentations_are_those_of_a_fresh_encoder():
         assert fresh is None or ids == fresh.encode(text, str(k))
 
 
+def test_common_words_stay_remembered_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(subwords, "MEMORY_WORDS", 100)
+    encoder, merged = SubwordEncoder(vocabulary_path(MODEL), dropout=0.0), []
+    segment = encoder._segment
+    monkeypatch.setattr(encoder, "_segment", lambda word, *rest: merged.append(word) or segment(word, *rest))
+    for k in range(400):
+        encoder.encode(f"common words {k}")
+        assert len(encoder.known) + len(encoder.older) <= 110
+    assert merged.count(" common") == merged.count(" words") == 1
+
+
+def test_a_full_memory_does_not_change_ids(monkeypatch):
+    roomy = SubwordEncoder(vocabulary_path(MODEL), dropout=0.3)
+    expected = [roomy.encode(text, str(k)) for k, text in enumerate(texts())]
+    monkeypatch.setattr(subwords, "MEMORY_WORDS", 50)
+    narrow = SubwordEncoder(vocabulary_path(MODEL), dropout=0.3)
+    assert [narrow.encode(text, str(k)) for k, text in enumerate(texts())] == expected
+
+
+def test_words_without_skips_merge_alike_in_tiktoken():
+    encoder = SubwordEncoder(vocabulary_path(MODEL))
+    words = {w for t in texts() for w in subwords._WORD.findall(" " + t) if len(w) < subwords.SHORT}
+    plain = {w: encoder.plain.merge(w) for w in words}
+    assert sum(ids is not None for ids in plain.values()) > 5
+    assert all(ids is None or ids == encoder.merge(w)[0] for w, ids in plain.items())
+
+
 def test_short_and_long_words_merge_alike():
     encoder, pick = SubwordEncoder(vocabulary_path(MODEL)), random.Random(4)
     for word in {" " + w for t in texts() for w in t.split()}:

sensor_csv_report_job: parse the sensor's file once

Symptom: The seasonal report and the profile of the measures each parsed the whole CSV file, and every measure kept three maps of its distinct values for three quantiles.
Evidence: Over 2.93 million readings the job read 8,793,239 rows, used 572 CPU seconds a GB and wrote 5 MB of shuffle data.
Fix: One aggregation gives a row per measure for the profile and a row per month, from which season_means makes the report. The three quantiles share one map.
Effect: at 1 GB of input CPU 576 -> 490 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 3.53 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2586 -> 2138 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 39.62 -> 21.31 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 577 -> 491 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 3.53 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -42,32 +42,42 @@ def sensor_csv_report(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
     One row per measure under its name in the export: missing values, values, their mean,
     spread and exact quantiles. NaN is neither missing nor a value.
+
+    The file is parsed once: a single aggregation gives a row per measure for the profile and
+    a row per month for the seasonal report.
     """
-    run_seasonal_report(spark, src, dst)
-    feed = read_feed(spark, src)
-    measures = F.array(
-        *[F.struct(F.lit(k).alias("measure"), F.col(v).cast("double").alias("x")) for k, v in SENSOR_CSV_COLUMNS.items()]
-    )
+    measures = [F.struct(F.lit(k).alias("measure"), F.lit(None).cast("int").alias("month"), F.col(v).cast("double").alias("x")) for k, v in SENSOR_CSV_COLUMNS.items()]
+    monthly = F.struct(F.lit(None).cast("string").alias("measure"), "month", F.col("pm25").cast("double").alias("x"))
     value = "CASE WHEN NOT isnan(x) THEN x END"
-    return (
-        feed.select(F.inline(measures))
-        .groupBy("measure")
+    totals = (
+        read_feed(spark, src)
+        .select(F.inline(F.array(*measures, monthly)))
+        .groupBy("measure", "month")
         .agg(
+            F.count("*").alias("rows"),
+            F.sum("x").alias("pm25_sum"),
+            F.count("x").alias("pm25_n"),
             F.count_if(F.col("x").isNull()).alias("n_missing"),
             *[F.expr(f"{f}({value})").alias(n) for f, n in (("count", "n_values"), ("avg", "mean"), ("stddev_samp", "stddev"), ("min", "min"), ("max", "max"))],
-            *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {value})").alias(n) for p, n in ((0.5, "median"), (0.9, "p90"), (0.99, "p99"))],
+            F.expr(f"percentile_disc(array(0.5, 0.9, 0.99)) WITHIN GROUP (ORDER BY {value}) FILTER (WHERE measure IS NOT NULL)").alias("q"),
         )
     )
+    totals = stage(spark, totals, new_scratch_dir(spark, "sensor_totals"))
+    run_seasonal_report(spark, totals.where("measure IS NULL"), dst)
+    return totals.where("measure IS NOT NULL").select(
+        "measure", "n_missing", "n_values", "mean", "stddev", "min", "max", *[F.col("q")[i].alias(n) for i, n in enumerate(("median", "p90", "p99"))]
+    )
 
 
-def run_seasonal_report(spark: SparkSession, src: str, dst: str, fmt: str = "csv") -> None:
+def run_seasonal_report(spark: SparkSession, src: str | DataFrame, dst: str, fmt: str = "csv") -> None:
     """Write the per-season PM2.5 report as one CSV file with a header to ``dst``.
 
+    ``src`` is the path of the feed, or a DataFrame of its totals (see ``season_means``).
     The folder's previous content is replaced, so a rerun leaves the same report.
     The report has four rows, so writing it from a single task costs nothing; the
     aggregation before it runs fully in parallel.
     """
-    report = R.season_means(read_feed(spark, src, fmt))
+    report = R.season_means(read_feed(spark, src, fmt)) if isinstance(src, str) else R.season_means(src, totals=True)
     csv_sink(report, dst, single_file=True)
 
 

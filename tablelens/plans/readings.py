@@ -56,11 +56,19 @@ def distinct_readings(df: DataFrame, *cols: str) -> DataFrame:
 # ---------------------------------------------------------------- grouped means
 
 
-def season_means(df: DataFrame) -> DataFrame:
-    """Mean PM2.5 and row count per season, highest mean first."""
+def season_means(df: DataFrame, totals: bool = False) -> DataFrame:
+    """Mean PM2.5 and row count per season, highest mean first.
+
+    ``df`` holds readings. With ``totals`` each of its rows sums up readings of one month:
+    ``pm25_sum``, the number of values in it ``pm25_n``, and the number of ``rows``.
+    """
+    if totals:
+        mean, n = F.try_divide(F.sum("pm25_sum"), F.sum("pm25_n")), F.sum("rows")
+    else:
+        mean, n = F.avg("pm25"), F.count(F.lit(1))
     return (
         df.groupBy(season_label("month").alias("season"))
-        .agg(F.avg("pm25").alias("avg_pm25"), F.count(F.lit(1)).alias("n"))
+        .agg(mean.alias("avg_pm25"), n.alias("n"))
         .orderBy(F.desc_nulls_last("avg_pm25"), "season")
     )
 

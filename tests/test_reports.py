@@ -43,6 +43,21 @@ def test_sensor_export_profile(spark, sf0001):
         assert [r["min"], r["max"], r["median"], r["p90"], r["p99"]] == [values[0], values[-1], *ranks]
 
 
+def test_sensor_report_parses_the_file_once(spark, tmp_path):
+    # readings made up for the test: missing months and values, NaN, a measure without values
+    feed = [(1, 10, 1.5), (1, None, None), (2, 20, float("nan")), (7, 5, 2.5), (7, 5, 2.5), (None, 8, None), (13, None, -1.0)]
+    df = spark.createDataFrame([(m, p, t, None) for m, p, t in feed], "month int, `pm2.5` int, TEMP double, Iws double")
+    csv_sink(df.withColumns({c: df.month * 0 for c in ("DEWP", "PRES", "Is", "Ir")}), f"{tmp_path}/in", null_value="NA")
+    got = jobs.sensor_csv_report(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not [f for f in got.inputFiles() if f"{tmp_path}/in" in f]
+    found = {r["measure"]: tuple(r)[1:] for r in got.collect()}
+    assert found["pm2.5"] == (2, 5, 9.6, pytest.approx(6.1886993787063), 5.0, 20.0, 8.0, 20.0, 20.0)
+    assert found["TEMP"] == (2, 4, 1.375, pytest.approx(1.6520189667999), -1.0, 2.5, 1.5, 2.5, 2.5)
+    assert found["Iws"] == (7, 0, *[None] * 7) and found["DEWP"][:2] == (1, 6)
+    report = [tuple(r) for r in jobs.read_seasonal_report(spark, f"{tmp_path}/out").collect()]
+    assert report == [tuple(r) for r in readings.season_means(jobs.read_feed(spark, f"{tmp_path}/in")).collect()]
+
+
 def test_search_index_weights(spark):
     lines = [("a", "Oak oak elm"), ("a", "elm"), ("b", "elm, ash"), ("c", "elm"), ("d", "...")]
     found = {(r.word, r.file_name): (r.n, r.n_files, r.weight) for r in text.search_index(spark.createDataFrame(lines, "file_name string, value string")).collect()}

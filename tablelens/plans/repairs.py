sales_repair_job: find usual spellings and remove copies only once

Symptom: The repair shuffled about 35 times the size of its input.
Evidence: Over 1.22 million sales 240.5 MB were shuffled. The join with the usual spellings shuffled every sale by product, because the number of spellings was not known in time, and the rows without copies were computed twice.
Fix: Save the list of spellings before the join, so that Spark knows its size and shuffles the sales only if the list is long. Save the rows without copies and read them for both uses. Count votes by spelling alone.
Effect: at 1 GB of input CPU 586 -> 506 s, shuffle 2.58 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2203 -> 1776 s, shuffle 15.42 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 4.59 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 577 -> 502 s, shuffle 2.55 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -69,17 +69,23 @@ def repair_sales(sales: DataFrame) -> DataFrame:
 
     Spellings that differ in case and outer spaces mean one product. The one found in the most
     transactions wins, and the last in code-point order on a tie.
+
+    The spellings are saved first, so that their size is known when the sales are joined with
+    them: only a long list makes Spark shuffle the sales. The rows without copies are saved too,
+    as they are needed twice.
     """
-    spelled = F.trim("product_name")
+    spark, spelled = sales.sparkSession, F.trim("product_name")
     plain = F.lower(spelled)
-    uses = sales.groupBy(plain.alias("plain"), spelled.alias("spelling")).agg(F.count_distinct("transaction_id").alias("n"))
-    usual = uses.groupBy("plain").agg(F.max(F.struct("n", "spelling"))["spelling"].alias("usual"))
+    uses = sales.groupBy(spelled.alias("spelling")).agg(F.count_distinct("transaction_id").alias("n"))
+    usual = uses.groupBy(F.lower("spelling").alias("plain")).agg(F.max(F.struct("n", "spelling"))["spelling"].alias("usual"))
+    usual = stage(spark, usual, new_scratch_dir(spark, "spellings"))
     rows = (
         sales.join(usual, plain == F.col("plain"))
         .withColumn("product_name", F.col("usual"))
         .select(SALES_COLUMNS)
         .distinct()
     )
+    rows = stage(spark, rows, new_scratch_dir(spark, "sales_rows"))
     several = rows.groupBy("transaction_id").agg(F.count("*").alias("versions")).where("versions > 1")
     return rows.join(several, "transaction_id", "left").select(*SALES_COLUMNS, F.col("versions").isNotNull().alias("conflict"))
 

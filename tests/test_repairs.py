@@ -47,6 +47,14 @@ def test_sales_spellings_and_conflicts(spark):
     ]
 
 
+def test_sales_are_shuffled_once_for_copies_and_once_for_conflicts(spark):
+    feed = [("t1", "Pen", 1), ("t1", "PEN", 1), ("t2", "Pen", 2), ("t2", "Pen", 3), (None, "Pen", 4), (None, "Pen", 5), (None, "Pen", 5), ("t3", None, 1)]
+    got = repair_sales(spark.createDataFrame([(t, p, q, 1.0, None, 2024, 1) for t, p, q in feed], PRODUCT_SALES_SCHEMA))
+    # what is left to do: bring rows and numbers of versions together by transaction
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") <= 2
+    assert rows(got.select("transaction_id", "quantity", "conflict")) == [("t1", 1, False), ("t2", 2, True), ("t2", 3, True), (None, 4, False), (None, 5, False)]
+
+
 def test_backup_is_checked_and_mended(spark):
     db = new_database(spark, "backup_test")
     table, backup = f"{db}.sales", f"{db}.copy"

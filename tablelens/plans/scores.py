score_loads_stream: decide from one row per delivery what to load

Symptom: Each batch worked out again and again which deliveries are new, from all their lines: up to 7 times in an append.
Evidence: Over 648,454 lines in four batches the stream used 24.3 CPU seconds, shuffled 129.3 MB and read 5.31 million rows.
Fix: Count the lines of each delivery once, compare these few rows with what the table holds, and keep the answer while the batch is loaded. The lines are then read only to be written.
Effect: at 1 GB of input CPU 747 -> 759 s, shuffle 1.45 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 1.44 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 169 -> 144 MB; at 6 GB of input CPU 1999 -> 1598 s, shuffle 8.83 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 34.29 -> 8.70 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 675 -> 277 MB; with hot keys, at 1 GB of input CPU 717 -> 741 s, shuffle 1.45 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 1.44 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 169 -> 144 MB.

@@ -12,6 +12,7 @@ in INT, strings kept exactly (spaces and a trailing carriage return included).
 from __future__ import annotations
 
 import hashlib
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -276,23 +277,29 @@ def load_score_deliveries(spark: SparkSession, table: str, deliveries: DataFrame
         replace_partitions(spark, spark.read.parquet(staging), table)
         return
     delivery = ["source_file", "loaded_at", "day"]
-    new_rows = _typed_rows(latest_deliveries(deliveries))
-    held = _rows_of_days(spark, table, deliveries).groupBy(*delivery).count()
-    pending = new_rows.groupBy(*delivery).count().join(held, [*delivery, "count"], "left_anti").select("source_file", "day")
-    known = pending.join(held.select("source_file", "day"), ["source_file", "day"], "left_semi")
-    new_rows = new_rows.join(pending, ["source_file", "day"], "left_semi")
-    if not known.take(1):
-        if pending.take(1):
+    with ExitStack() as kept:
+
+        def keep_rows(df: DataFrame) -> DataFrame:
+            kept.callback(df.persist().unpersist)
+            return df
+
+        # One row per delivery tells what is to be done; the lines are then read once, to be written.
+        sizes = keep_rows(deliveries.groupBy("file_name", "loaded_at", "day").count())
+        held = keep_rows(_rows_of_days(spark, table, sizes).groupBy(*delivery).count())
+        newest = latest_deliveries(sizes).where("day IS NOT NULL").withColumnRenamed("file_name", "source_file")
+        pending = keep_rows(newest.join(held, [*delivery, "count"], "left_anti").select(*delivery))
+        if not pending.take(1):
+            return
+        new_rows = _typed_rows(deliveries).join(pending, delivery, "left_semi")
+        if not pending.join(held, ["source_file", "day"], "left_semi").take(1):
             append_rows(spark, new_rows, table)
-        return
-    combined = _rows_of_days(spark, table, pending).unionByName(new_rows)
-    newest = combined.groupBy("source_file").agg(F.max("loaded_at").alias("_newest"))
-    keep = combined.join(
-        newest,
-        (combined["source_file"] == newest["source_file"]) & (combined["loaded_at"] == newest["_newest"]),
-        "left_semi",
-    ).distinct()  # a delivery loaded again appears twice; its rows are identical
-    keep.write.mode("overwrite").parquet(staging)  # over what a stopped load left unfinished
+            return
+        combined = _rows_of_days(spark, table, pending).unionByName(new_rows)
+        present = held.join(pending, "day", "left_semi").select(*delivery).unionByName(pending)
+        latest = present.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+        # a delivery loaded again appears twice; its rows are identical
+        rows = combined.join(latest, ["source_file", "loaded_at"], "left_semi").distinct()
+        rows.write.mode("overwrite").parquet(staging)  # over what a stopped load left unfinished
     replace_partitions(spark, spark.read.parquet(staging), table)
 
 

@@ -112,6 +112,26 @@ def test_load_reads_only_the_delivered_days(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("2025-03-04", 65), ("2025-03-05", 70)]
 
 
+def test_load_reads_each_line_twice(spark, tmp_path):
+    """Once to see which deliveries are new, and once to write them. The lines are made up for the test."""
+    C.create_score_table(spark, "twice_read_scores", location=str(tmp_path / "table"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        read.add(1)
+        return name
+
+    counting = F.udf(counted).asNondeterministic()
+    for hour in (1, 2):  # new files, then a newer delivery of one of them
+        rows = [(f"{f}.txt", "2025-03-03", dt.datetime(2025, 3, 4, hour), n, f"{n},Ann,Art,{hour},x") for f in "abc"[: 4 - hour] for n in range(5)]
+        before = read.value
+        C.load_score_deliveries(spark, "twice_read_scores", _deliveries(spark, rows).withColumn("file_name", counting("file_name")), str(tmp_path / f"s{hour}"))
+        assert read.value - before == 2 * len(rows)
+    got = spark.table("twice_read_scores").groupBy("source_file").agg(F.sum("score")).collect()
+    assert sorted(map(tuple, got)) == [("a.txt", 10), ("b.txt", 10), ("c.txt", 5)]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_half_up_rounding(spark):
     from tablelens.operators.topk import mean_rounded_half_up
 
